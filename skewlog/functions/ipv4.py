@@ -8,11 +8,14 @@ stays null.  Decoding writes the low 32 bits as four octets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OCTET = r"[0-9]{1,3}"
 ADDRESS = rf"{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}"
+# One to three digits worth at most 255, leading zeros allowed ('010' is 10).
+OCTET_255 = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+ADDRESS_255 = rf"{OCTET_255}\.{OCTET_255}\.{OCTET_255}\.{OCTET_255}"
 LOW_32_BITS = 0xFFFFFFFF
 
 
@@ -25,11 +28,7 @@ def ip_to_long(text: Column | str, check_octets: bool = True) -> Column:
     t = _col(text)
     parts = F.split(t, r"\.")
     octets = [F.get(parts, i).try_cast("long") for i in range(4)]
-    shaped = t.rlike(rf"\A{ADDRESS}\z")
-    ok = shaped
-    if check_octets:
-        for o in octets:
-            ok = ok & (o <= 255)
+    ok = t.rlike(rf"\A{ADDRESS_255 if check_octets else ADDRESS}\z")
     value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
     return F.when(t.isNull(), F.lit(None).cast("long")).when(ok, value).otherwise(F.lit(-1).cast("long"))
 
@@ -47,30 +46,40 @@ def low_32(number: Column | str) -> Column:
     return _col(number).bitwiseAND(F.lit(LOW_32_BITS))
 
 
-def parse_range(section: Column | str) -> dict[str, Column]:
-    """Parse 'A', 'A/p' or 'A-B' into inclusive numeric bounds.
+def with_range_bounds(df: DataFrame, section: str = "section") -> DataFrame:
+    """Add ``start_ip``, ``end_ip`` and ``length`` parsed from 'A', 'A/p' or 'A-B' text.
 
     A CIDR start stays as written (not masked); its end sets the low 32-p bits.
     Malformed text, an address that does not encode, p outside 0..32 or a
-    reversed range gives null bounds.  Returns ``start_ip``, ``end_ip`` and
-    ``length`` columns.
+    reversed range gives null bounds.  The parse runs as successive
+    projections so every address is decoded once per row.
     """
-    s = _col(section)
-    single = s.rlike(rf"\A{ADDRESS}\z")
-    cidr = s.rlike(rf"\A{ADDRESS}/[0-9]+\z")
-    dash = s.rlike(rf"\A{ADDRESS}-{ADDRESS}\z")
-    first = ip_to_long(F.regexp_extract(s, rf"\A({ADDRESS})", 1))
-    second = ip_to_long(F.regexp_extract(s, rf"-({ADDRESS})\z", 1))
-    prefix = F.regexp_extract(s, r"/([0-9]+)\z", 1).try_cast("int")
-    host_mask = F.shiftleft(F.lit(1).cast("long"), F.lit(32) - prefix) - F.lit(1)
-    start = F.when(single | cidr | dash, first)
+    s = F.col(section)
+    staged = df.select(
+        "*",
+        F.when(s.rlike(rf"\A{ADDRESS}\z"), F.lit("single"))
+        .when(s.rlike(rf"\A{ADDRESS}/[0-9]+\z"), F.lit("cidr"))
+        .when(s.rlike(rf"\A{ADDRESS}-{ADDRESS}\z"), F.lit("dash")).alias("_kind"),
+        F.regexp_extract(s, rf"\A({ADDRESS})", 1).alias("_a"),
+        F.regexp_extract(s, rf"-({ADDRESS})\z", 1).alias("_b"),
+        F.regexp_extract(s, r"/([0-9]+)\z", 1).try_cast("int").alias("_p"),
+    )
+    staged = staged.select("*", ip_to_long("_a").alias("_a_num"), ip_to_long("_b").alias("_b_num"))
+    kind = F.col("_kind")
+    # 2**(32-p) - 1, exact in a double for p in 0..32
+    host_mask = F.pow(F.lit(2.0), F.lit(32) - F.col("_p")).cast("long") - F.lit(1)
     end = (
-        F.when(single, first)
-        .when(cidr & (prefix <= 32), first.bitwiseOR(host_mask))
-        .when(dash, second)
+        F.when(kind == "single", F.col("_a_num"))
+        .when((kind == "cidr") & (F.col("_p") <= 32), F.col("_a_num").bitwiseOR(host_mask))
+        .when(kind == "dash", F.col("_b_num"))
+    )
+    staged = staged.select("*", F.when(kind.isNotNull(), F.col("_a_num")).alias("_start"), end.alias("_end"))
+    valid = F.col("_start").isNotNull() & F.col("_end").isNotNull() & (F.col("_start") >= 0) & (F.col("_end") >= 0) & (
+        F.col("_start") <= F.col("_end")
     )
-    valid = s.isNotNull() & start.isNotNull() & end.isNotNull() & (start >= 0) & (end >= 0) & (start <= end)
-    null_long = F.lit(None).cast("long")
-    start_ip = F.when(valid, start).otherwise(null_long)
-    end_ip = F.when(valid, end).otherwise(null_long)
-    return {"start_ip": start_ip, "end_ip": end_ip, "length": end_ip - start_ip + F.lit(1)}
+    staged = staged.select(
+        "*",
+        F.when(valid, F.col("_start")).alias("start_ip"),
+        F.when(valid, F.col("_end")).alias("end_ip"),
+    ).withColumn("length", F.col("end_ip") - F.col("start_ip") + F.lit(1))
+    return staged.drop("_kind", "_a", "_b", "_p", "_a_num", "_b_num", "_start", "_end")

@@ -1,10 +1,11 @@
 """Session settings and shared scratch space.
 
 ``build_session`` gives the settings this library is tuned for: adaptive query
-execution with skew-join splitting, a shuffle partition count sized to the
-cluster, and the UI off for batch runs.  ``scratch_dir`` returns a fresh folder
-under the cluster's shared ``spark.checkpoint.dir`` for jobs that must write
-intermediate tables; it never falls back to a machine-local folder.
+execution with skew-join splitting, partition sizes that suit large files, and
+the UI off for batch runs.  ``scratch_dir`` returns a fresh folder for jobs
+that must write tables when the caller names none: under the cluster's shared
+``spark.checkpoint.dir``, or else under the warehouse folder, both of which a
+cluster keeps on storage every executor can reach.
 """
 
 from __future__ import annotations
@@ -54,6 +55,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured or current
 
 
+def output_root(spark: SparkSession) -> str:
+    """Shared storage for job outputs: ``spark.checkpoint.dir``, else the warehouse folder."""
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/skewlog/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder path for a job's output under ``output_root``."""
+    return f"{output_root(spark).rstrip('/')}/skewlog/{name}-{uuid.uuid4().hex[:12]}"
