@@ -15,7 +15,9 @@ from skewlog.operators.generate import gen_uniform as gen_uniform_rows
 from skewlog.operators.sampling import filter_random as filter_random_rows
 from skewlog.operators.sampling import sample_occurrences
 from skewlog.plans.settings import load_workload
-from skewlog.schema import LOG_COLUMNS
+from skewlog.plans.sql_fragments import day_text, dotted, hour_text
+from skewlog.plans.sql_fragments import hour_bucket as _hb
+from skewlog.schema import LOG_COLUMNS, TEXT_DEFAULTS
 from skewlog.session import scratch_dir
 from skewlog.functions.logtext import render_line
 from skewlog.sources.logfiles import log_lines, report_lines, write_single_file, write_text
@@ -202,3 +204,121 @@ def fit_workload_from_log(spark: SparkSession, table_dir: str) -> DataFrame:
     from skewlog.operators.fitting import fit_workload_from_log as fit
 
     return fit(_log(spark, table_dir))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+_LOG_COLS = ", ".join(LOG_COLUMNS)
+
+COUNT_BY_VALUE_SQL = "SELECT domain AS value, count(*)::BIGINT AS n FROM access_log GROUP BY domain"
+
+COUNT_BY_IP_SQL = f"SELECT src_ip, {dotted('src_ip')} AS ip, count(*)::BIGINT AS n FROM access_log GROUP BY src_ip"
+
+COUNT_BY_HOUR_SQL = (
+    f"SELECT {_hb('ts_ms')} AS hour_bucket, count(*)::BIGINT AS n FROM access_log "
+    f"WHERE ts_ms IS NOT NULL GROUP BY 1"
+)
+
+_PROFILE_ENTRIES = f"""
+    SELECT {{by}}'time' AS report, {_hb('ts_ms')} AS key FROM access_log WHERE ts_ms IS NOT NULL
+    UNION ALL SELECT {{by}}'sip', {dotted('src_ip')} FROM access_log
+    UNION ALL SELECT {{by}}'dip', {dotted('dst_ip')} FROM access_log
+    UNION ALL SELECT {{by}}'domain', domain FROM access_log
+    UNION ALL SELECT {{by}}'url', url FROM access_log"""
+
+PROFILE_LOG_SQL = (
+    "SELECT report, key, count(*)::BIGINT AS n FROM (" + _PROFILE_ENTRIES.format(by="") + ") GROUP BY report, key"
+)
+
+PROFILE_LOG_BY_CONFIG_SQL = (
+    "SELECT config_id, report, key, count(*)::BIGINT AS n FROM ("
+    + _PROFILE_ENTRIES.format(by="config_id, ")
+    + ") GROUP BY config_id, report, key"
+)
+
+SORT_REPORT_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, value ASC NULLS FIRST))::INTEGER AS pos, value, n
+FROM ({COUNT_BY_VALUE_SQL})"""
+
+SINK_REPORT_SQL = f"""
+SELECT pos, '(' || coalesce(value, '') || ',' || n::VARCHAR || ')' AS line FROM ({SORT_REPORT_SQL})"""
+
+PROJECT_LOG_FIELDS_SQL = "SELECT ts_ms, src_ip, dst_ip, domain, url FROM access_log"
+
+PROJECT_LOG_RECORD_SQL = """
+SELECT ts_ms, 0::INTEGER AS config_id, src_ip, 80::INTEGER AS src_port, dst_ip, 0::INTEGER AS dst_port,
+       domain, url, 0::BIGINT AS aux_ip, 0::INTEGER AS aux_port, '' AS aux_text1, '' AS aux_text2,
+       0::BIGINT AS aux_ip2, '' AS isp, '' AS src_country, '' AS src_province, '' AS src_city, '' AS src_net,
+       '2014-09' AS year_month, '2014-09-01' AS day, '00' AS hour
+FROM access_log"""
+
+ADD_CALENDAR_COLUMNS_SQL = f"""
+SELECT ts_ms, substr({day_text('ts_ms')}, 1, 7) AS year_month, {day_text('ts_ms')} AS day, {hour_text('ts_ms')} AS hour
+FROM access_log"""
+
+DECODE_IP_COLUMNS_SQL = (
+    f"SELECT src_ip, {dotted('src_ip')} AS src_text, dst_ip, {dotted('dst_ip')} AS dst_text FROM access_log"
+)
+
+DEDUP_ACCESS_LOG_SQL = f"SELECT {_LOG_COLS}, count(*)::BIGINT AS copies FROM access_log GROUP BY ALL"
+
+AUDIT_CALENDAR_COLUMNS_SQL = f"""
+SELECT day, hour, true_day, true_hour, count(*)::BIGINT AS n FROM (
+  SELECT day, hour, {day_text('ts_ms')} AS true_day, {hour_text('ts_ms')} AS true_hour
+  FROM access_log WHERE ts_ms IS NOT NULL)
+WHERE day IS DISTINCT FROM true_day OR hour IS DISTINCT FROM true_hour
+GROUP BY ALL"""
+
+COUNT_BY_PROVINCE_CITY_SQL = (
+    "SELECT src_province, src_city, count(*)::BIGINT AS n FROM access_log GROUP BY src_province, src_city"
+)
+
+COUNT_BY_IP_PAIR_SQL = f"""
+SELECT src_ip, dst_ip, {dotted('src_ip')} AS src_text, {dotted('dst_ip')} AS dst_text, count(*)::BIGINT AS n
+FROM access_log GROUP BY src_ip, dst_ip"""
+
+TOP_DOMAINS_BY_HOUR_SQL = f"""
+SELECT hour_bucket, rank, domain, n FROM (
+  SELECT hour_bucket, domain, n,
+         (row_number() OVER (PARTITION BY hour_bucket ORDER BY n DESC, domain))::INTEGER AS rank
+  FROM (SELECT {_hb('ts_ms')} AS hour_bucket, domain, count(*)::BIGINT AS n FROM access_log
+        WHERE ts_ms IS NOT NULL AND domain IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10"""
+
+_DIMENSION_VALUES = """
+  SELECT config_id, 'src_ip' AS dimension, src_ip::VARCHAR AS value FROM access_log
+  UNION ALL SELECT config_id, 'dst_ip', dst_ip::VARCHAR FROM access_log
+  UNION ALL SELECT config_id, 'domain', domain FROM access_log
+  UNION ALL SELECT config_id, 'url', url FROM access_log"""
+
+COUNT_DISTINCT_BY_DIMENSION_SQL = f"""
+SELECT config_id, dimension, count(DISTINCT value)::BIGINT AS n_distinct FROM ({_DIMENSION_VALUES}) GROUP BY ALL
+UNION ALL
+SELECT NULL::INTEGER, dimension, count(DISTINCT value)::BIGINT FROM ({_DIMENSION_VALUES}) GROUP BY dimension"""
+
+COMPARE_PROFILES_BY_CONFIG_SQL = """
+WITH c AS (
+  SELECT domain, count(*) FILTER (WHERE config_id = 101)::BIGINT AS n_a,
+         count(*) FILTER (WHERE config_id = 102)::BIGINT AS n_b
+  FROM access_log WHERE config_id IN (101, 102) AND domain IS NOT NULL GROUP BY domain),
+t AS (SELECT sum(n_a)::DOUBLE AS t_a, sum(n_b)::DOUBLE AS t_b FROM c)
+SELECT domain, n_a, n_b, n_a / t_a AS share_a, n_b / t_b AS share_b, n_a / t_a - n_b / t_b AS diff FROM c, t"""
+
+DERIVE_HOT_TIER_FROM_LOG_SQL = """
+WITH c AS (SELECT domain, count(*)::BIGINT AS n FROM access_log WHERE domain IS NOT NULL GROUP BY domain),
+r AS (SELECT domain, n, row_number() OVER (ORDER BY n DESC, domain) AS rank,
+             sum(n) OVER (ORDER BY n DESC, domain ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(n) OVER () AS total FROM c)
+SELECT rank::INTEGER AS rank, domain, n, cum / total AS cum_share FROM r WHERE (cum - n) * 10 < 9 * total"""
+
+HOT_SHARE_BY_CONFIG_SQL = """
+WITH hot AS (SELECT DISTINCT line FROM host_lines WHERE list_name = 'domain_h')
+SELECT config_id, count(*)::BIGINT AS rows, count(hot.line)::BIGINT AS hot_rows,
+       count(hot.line) / count(*) AS hot_share
+FROM access_log LEFT JOIN hot ON access_log.domain = hot.line GROUP BY config_id"""
+
+SINK_LOG_TSV_SQL = "SELECT " + " || ".join(
+    f"coalesce({c}::VARCHAR, '{TEXT_DEFAULTS[c]}') || chr(9)" for c in LOG_COLUMNS
+) + " AS line FROM access_log"
+
+WRITE_LOG_PARTITIONED_BY_DAY_SQL = "SELECT day, count(*)::BIGINT AS n FROM access_log GROUP BY day"
