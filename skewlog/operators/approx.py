@@ -21,11 +21,9 @@ def approx_distinct_by_dimension(log: DataFrame, rsd: float = 0.01) -> DataFrame
     so small counts are exact.
     """
     values = dimension_values(log)
-    per_config = values.groupBy("config_id", "dimension").agg(F.approx_count_distinct("value", rsd).alias("estimate"))
-    overall = values.groupBy("dimension").agg(F.approx_count_distinct("value", rsd).alias("estimate")).select(
-        F.lit(None).cast("int").alias("config_id"), "dimension", "estimate"
-    )
-    estimates = per_config.unionByName(overall)
+    estimates = values.groupingSets([["config_id", "dimension"], ["dimension"]], "config_id", "dimension").agg(
+        F.approx_count_distinct("value", rsd).alias("estimate")
+    ).persist()
     small = [(r["config_id"], r["dimension"]) for r in estimates.where(F.col("estimate") <= EXACT_BELOW).collect()]
     if not small:
         return estimates

@@ -106,7 +106,8 @@ def rank_report(report: DataFrame, key: str, partition: tuple[str, ...] = ("repo
     """Add ``pos`` from 1: 'time' rows by key, other reports by n descending then key."""
     is_time = F.col("report") == "time"
     order = [F.when(is_time, F.lit(0)).otherwise(-F.col("n")), F.col(key).asc_nulls_first()]
-    bucket = [F.when(is_time, F.lit(0)).otherwise(-F.col("n")), F.substring(F.col(key), 1, 1)]
+    band, prefix = count_desc_bucket("n", key)
+    bucket = [F.when(is_time, F.lit(0)).otherwise(band), F.when(is_time, F.substring(F.col(key), 1, 7)).otherwise(prefix)]
     numbered = number_in_order(report, order, bucket, out="pos", partition=partition)
     return numbered.withColumn("pos", (F.col("pos") + 1).cast("int"))
 
@@ -190,14 +191,18 @@ def dimension_values(log: DataFrame) -> DataFrame:
 
 
 def count_distinct_by_dimension(log: DataFrame) -> DataFrame:
-    """Distinct non-null values per (config_id, dimension), and per dimension for the whole log (config_id null)."""
+    """Distinct non-null values per (config_id, dimension), and per dimension for the whole log (config_id null).
+
+    Distinct (config, dimension, value) triples are formed once; grouping sets
+    then count them per config and, after a second distinct on (dimension,
+    value), for the whole log.
+    """
     distinct = dimension_values(log).distinct()
-    per_config = distinct.groupBy("config_id", "dimension").agg(F.count(F.lit(1)).alias("n_distinct"))
-    overall = (
-        distinct.select("dimension", "value").distinct().groupBy("dimension").agg(F.count(F.lit(1)).alias("n_distinct"))
-        .select(F.lit(None).cast("int").alias("config_id"), "dimension", "n_distinct")
-    )
-    return per_config.unionByName(overall)
+    counted = distinct.groupingSets(
+        [["config_id", "dimension", "value"], ["dimension", "value"]], "config_id", "dimension", "value"
+    ).agg(F.grouping_id().alias("_g"))
+    totals = counted.groupBy("config_id", "dimension", "_g").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return totals.select("config_id", "dimension", "n_distinct")
 
 
 def compare_profiles_by_config(log: DataFrame, config_a: int, config_b: int) -> DataFrame:
