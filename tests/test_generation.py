@@ -125,3 +125,14 @@ def test_log_address_keeps_its_place(spark, mixed):
     ).distinct()
     keys = ["src_ip", "src_province", "src_city"]
     assert log.select(*keys).join(entries, keys, "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_generated_log_matches_reference_sql(spark, request, folder, scratch):
+    from skewlog.plans import generation
+    from tests.oracle import assert_same
+
+    table_dir = request.getfixturevalue(folder)
+    assert_same(generation.build_value_pools_job(spark, table_dir), table_dir, generation.BUILD_VALUE_POOLS_SQL)
+    log = generation.generate_access_log_job(spark, table_dir, out_root=scratch)
+    assert_same(log, table_dir, generation.GENERATE_ACCESS_LOG_SQL)
