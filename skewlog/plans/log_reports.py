@@ -15,7 +15,7 @@ from skewlog.operators.generate import gen_uniform as gen_uniform_rows
 from skewlog.operators.sampling import filter_random as filter_random_rows
 from skewlog.operators.sampling import sample_occurrences
 from skewlog.plans.settings import load_workload
-from skewlog.plans.sql_fragments import day_text, dotted, hour_text
+from skewlog.plans.sql_fragments import day_text, dotted, hour_text, uniform as uniform_sql
 from skewlog.plans.sql_fragments import hour_bucket as _hb
 from skewlog.schema import LOG_COLUMNS, TEXT_DEFAULTS
 from skewlog.session import scratch_dir
@@ -322,3 +322,7 @@ SINK_LOG_TSV_SQL = "SELECT " + " || ".join(
 ) + " AS line FROM access_log"
 
 WRITE_LOG_PARTITIONED_BY_DAY_SQL = "SELECT day, count(*)::BIGINT AS n FROM access_log GROUP BY day"
+
+GEN_UNIFORM_SQL = (
+    f"SELECT range AS row_id, {uniform_sql(42, 'uniform', 'range')} AS u FROM range((SELECT count(*) FROM access_log))"
+)

@@ -237,3 +237,10 @@ u AS (
 SELECT u.list_name, fault, n::BIGINT AS n, t.lines FROM u
 JOIN (SELECT list_name, count(*)::BIGINT AS lines FROM host_lines GROUP BY list_name) t USING (list_name)
 WHERE n > 0"""
+
+DERIVE_TIERS_BY_FRACTION_SQL = f"""
+WITH e AS (SELECT count(*) AS n FROM host_lines WHERE list_name = 'url' AND line <> ''),
+r AS (SELECT (row_number() OVER (ORDER BY {_hash52(42, 'tiers', 'line_id')}, line_id) - 1) AS idx, line_id, line AS value
+      FROM host_lines WHERE list_name = 'url' AND line <> '')
+SELECT CASE WHEN idx < e.n // 10 THEN 'hot' ELSE 'cold' END AS tier, line_id, value
+FROM r, e WHERE idx < e.n // 10 + e.n // 10"""

@@ -136,3 +136,13 @@ def test_generated_log_matches_reference_sql(spark, request, folder, scratch):
     assert_same(generation.build_value_pools_job(spark, table_dir), table_dir, generation.BUILD_VALUE_POOLS_SQL)
     log = generation.generate_access_log_job(spark, table_dir, out_root=scratch)
     assert_same(log, table_dir, generation.GENERATE_ACCESS_LOG_SQL)
+
+
+def test_number_generators_match_reference_sql(spark, sf001, scratch):
+    from skewlog.plans import generation, log_reports, value_lists
+    from tests.oracle import assert_same
+
+    assert_same(value_lists.gen_piecewise_uniform(spark, sf001), sf001, generation.GEN_PIECEWISE_UNIFORM_SQL)
+    assert_same(generation.generate_number_file_job(spark, sf001, out_root=scratch), sf001, generation.GENERATE_NUMBER_FILE_SQL)
+    assert_same(log_reports.gen_uniform(spark, sf001), sf001, log_reports.GEN_UNIFORM_SQL)
+    assert_same(value_lists.derive_tiers_by_fraction(spark, sf001), sf001, value_lists.DERIVE_TIERS_BY_FRACTION_SQL)
