@@ -43,3 +43,13 @@ def test_later_row_wins_and_shares_stay_exact(spark, sf001):
 def test_invalid_workload_is_refused(spark, sf001):
     with pytest.raises(ValueError, match="url.factor"):
         load_workload(read_table(spark, sf001, "workload_settings"), "tiny")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_driver_side_checks_agree_with_the_table_job(spark, request, folder):
+    from skewlog.plans.settings import setting_errors, workload_values
+
+    table_dir = request.getfixturevalue(folder)
+    stored = read_table(spark, table_dir, "workload_settings")
+    for row in jobs.validate_workload_settings(spark, table_dir).collect():
+        assert setting_errors(workload_values(stored, row.workload)) == list(row.errors), row.workload
