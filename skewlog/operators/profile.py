@@ -239,17 +239,25 @@ def derive_hot_tier_from_log(log: DataFrame, share="0.9") -> DataFrame:
     )
 
 
-def hot_share_by_config(log: DataFrame, hot_values: DataFrame) -> DataFrame:
-    """Per config: rows, rows whose domain is a hot value, and their share.
+def hot_rows_by_config(log: DataFrame, hot_values: DataFrame) -> DataFrame:
+    """Per config: ``rows`` and ``hot_rows`` (domain equal to a hot value).
 
-    The hot list is reduced to distinct values and joined with a left semi
-    join flag, so repeated list lines never multiply log rows.
+    The log is first reduced to (config, domain) counts, so the join with the
+    hot list sees each domain once per config however skewed the log is; the
+    hot list is reduced to distinct values so repeated lines never multiply.
     """
-    hot = hot_values.select(F.col("value").alias("_hot")).distinct().withColumn("_is_hot", F.lit(1))
-    flagged = log.select("config_id", "domain").join(hot, F.col("domain") == F.col("_hot"), "left")
-    agg = flagged.groupBy("config_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.col("_is_hot")).alias("hot_rows")
+    counts = log.groupBy("config_id", "domain").agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_values.select(F.col("value").alias("_hot")).distinct()
+    flagged = counts.join(hot, F.col("domain") == F.col("_hot"), "left")
+    return flagged.groupBy("config_id").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_hot").isNotNull(), F.col("_n"))), F.lit(0)).cast("long").alias("hot_rows"),
     )
+
+
+def hot_share_by_config(log: DataFrame, hot_values: DataFrame) -> DataFrame:
+    """Per config: rows, rows whose domain is a hot value, and their share."""
+    agg = hot_rows_by_config(log, hot_values)
     return agg.select("config_id", "rows", "hot_rows", (F.col("hot_rows") / F.col("rows")).alias("hot_share"))
 
 

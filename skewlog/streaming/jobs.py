@@ -125,12 +125,10 @@ def stream_hot_share_by_config(
 ) -> DataFrame:
     """Share of hot-domain rows per configuration; the hot list is read once as a static table."""
     out = _out(spark, out_dir, "stream_hot_share_by_config")
-    hot = scan_value_list(read_table(spark, table_dir, "host_lines"), hot_list)
-    hot = F.broadcast(hot.select(F.col("value").alias("_hot")).distinct().withColumn("_is_hot", F.lit(1)))
+    hot = scan_value_list(read_table(spark, table_dir, "host_lines"), hot_list).cache()
 
     def partial(batch: DataFrame) -> DataFrame:
-        flagged = batch.select("config_id", "domain").join(hot, F.col("domain") == F.col("_hot"), "left")
-        return flagged.groupBy("config_id").agg(F.count(F.lit(1)).alias("rows"), F.count("_is_hot").alias("hot_rows"))
+        return profile.hot_rows_by_config(batch, hot)
 
     run_partial_counts(log_stream(spark, source_path(table_dir, "access_log")), out, partial)
     counts = current_counts(spark, out, ["config_id"], ["rows", "hot_rows"])
