@@ -43,7 +43,10 @@ def source_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-def log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+FILES_PER_BATCH = 8
+
+
+def log_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The typed log read as a stream, oldest files first."""
     return (
         spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -51,7 +54,7 @@ def log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Data
     )
 
 
-def raw_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
