@@ -206,7 +206,7 @@ def fit_workload_from_log(spark: SparkSession, table_dir: str) -> DataFrame:
     return fit(_log(spark, table_dir))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# DuckDB SQL (tables as views) stating what the jobs above return.
 
 _LOG_COLS = ", ".join(LOG_COLUMNS)
 

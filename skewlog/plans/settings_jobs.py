@@ -18,7 +18,7 @@ def resolve_workload_settings(spark: SparkSession, table_dir: str) -> DataFrame:
     return settings.resolve_workload_settings(read_table(spark, table_dir, "workload_settings"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# DuckDB SQL (tables as views) stating what the jobs above return.
 _DIMS = ["source_address_iplbs", "destination_address_iplbs", "domain", "url"]
 _NAMES = ["count", "slices", "accuracy", "discontinuity.point", "distribution", "output.path"] + [
     n for d in _DIMS for n in (f"{d}.factor", f"input.{d}_h.file", f"input.{d}_l.file")

@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference SQL of the jobs.
+"""DuckDB expressions shared by the DuckDB SQL that states each job's result.
 
 Each function returns SQL text for one expression over other SQL text; the
 jobs' SQL constants are built from them so that the same rule is written once.

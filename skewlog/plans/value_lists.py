@@ -125,7 +125,7 @@ def audit_value_lists(spark: SparkSession, table_dir: str) -> DataFrame:
     return audits.audit_value_lists(_hosts(spark, table_dir))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# DuckDB SQL (tables as views) stating what the jobs above return.
 
 _TOKENS = """
   SELECT line_id, list_name, line, string_split(line, ' ') AS t FROM iplbs_lines WHERE line <> ''"""

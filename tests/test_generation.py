@@ -128,7 +128,7 @@ def test_log_address_keeps_its_place(spark, mixed):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_generated_log_matches_reference_sql(spark, request, folder, scratch):
+def test_generated_log_matches_duckdb_sql(spark, request, folder, scratch):
     from skewlog.plans import generation
     from tests.oracle import assert_same
 
@@ -138,7 +138,7 @@ def test_generated_log_matches_reference_sql(spark, request, folder, scratch):
     assert_same(log, table_dir, generation.GENERATE_ACCESS_LOG_SQL)
 
 
-def test_number_generators_match_reference_sql(spark, sf001, scratch):
+def test_number_generators_match_duckdb_sql(spark, sf001, scratch):
     from skewlog.plans import generation, log_reports, value_lists
     from tests.oracle import assert_same
 

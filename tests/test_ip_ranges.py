@@ -1,4 +1,4 @@
-"""IP range jobs, checked against reference SQL and edge cases."""
+"""IP range jobs, checked against DuckDB SQL and edge cases."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     table_dir = request.getfixturevalue(folder)
     assert_same(job(spark, table_dir), table_dir, sql)
 

@@ -1,4 +1,4 @@
-"""Reports over the typed access log, checked against reference SQL."""
+"""Reports over the typed access log, checked against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -32,12 +32,12 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     table_dir = request.getfixturevalue(folder)
     assert_same(job(spark, table_dir), table_dir, sql)
 
 
-def test_dedup_matches_reference_sql(spark, sf001):
+def test_dedup_matches_duckdb_sql(spark, sf001):
     assert_same(jobs.dedup_access_log(spark, sf001), sf001, jobs.DEDUP_ACCESS_LOG_SQL)
 
 

@@ -1,4 +1,4 @@
-"""Workload settings: validation and resolution, against reference SQL and known verdicts."""
+"""Workload settings: validation and resolution, against DuckDB SQL and known verdicts."""
 
 from __future__ import annotations
 
@@ -13,13 +13,13 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_validate_matches_reference_sql(spark, request, folder):
+def test_validate_matches_duckdb_sql(spark, request, folder):
     table_dir = request.getfixturevalue(folder)
     assert_same(jobs.validate_workload_settings(spark, table_dir), table_dir, jobs.VALIDATE_WORKLOAD_SETTINGS_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_resolve_matches_reference_sql(spark, request, folder):
+def test_resolve_matches_duckdb_sql(spark, request, folder):
     table_dir = request.getfixturevalue(folder)
     assert_same(jobs.resolve_workload_settings(spark, table_dir), table_dir, jobs.RESOLVE_WORKLOAD_SETTINGS_SQL)
 

@@ -1,4 +1,4 @@
-"""Value-list and location-line jobs, checked against reference SQL."""
+"""Value-list and location-line jobs, checked against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -29,6 +29,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     table_dir = request.getfixturevalue(folder)
     assert_same(job(spark, table_dir), table_dir, sql)
