@@ -262,3 +262,7 @@ def stream_generate_access_log(
     if available_now:
         query.awaitTermination()
     return spark.read.parquet(f"{out}/rows")
+
+
+# DuckDB SQL (tables as views) stating the final output of stream_dedup_log.
+DISTINCT_LOG_ROWS_SQL = "SELECT DISTINCT " + ", ".join(LOG_COLUMNS) + " FROM access_log"

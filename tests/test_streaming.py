@@ -55,3 +55,9 @@ def test_restart_from_checkpoint_does_not_double_count(spark, sf001, scratch):
     again = jobs.stream_count_by_hour(spark, sf001, out)
     _same(first, again)
     _same(again, log_reports.count_by_hour(spark, sf001))
+
+
+def test_stream_dedup_matches_duckdb_sql(spark, odd, scratch):
+    from tests.oracle import assert_same
+
+    assert_same(jobs.stream_dedup_log(spark, odd, scratch), odd, jobs.DISTINCT_LOG_ROWS_SQL)
