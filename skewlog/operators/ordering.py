@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skewlog.session import materialize
+
 # Above this many rows an ordered selection is numbered by buckets instead of
 # being collected through Spark's bounded top-k operator.
 TOP_K_LIMIT = 100_000
@@ -119,3 +121,35 @@ def take_smallest(
         return top.withColumn(out, (F.row_number().over(Window.orderBy(*order_cols)) - 1 + base).cast("long"))
     numbered = number_in_order(df, order, bucket, out)
     return numbered.where(F.col(out) < k).withColumn(out, F.col(out) + F.lit(base))
+
+
+def number_globally(
+    df: DataFrame, order: Sequence[Column | str], out: str = "row_id", running_sums: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``out``, the dense 0-based position in ``order``, at any size and skew.
+
+    One distributed sort deals rows to tasks by ranges of the whole order, so
+    rows that agree in a first column still spread over tasks.  The sorted rows
+    are written to shared storage with their place inside their range; counts
+    per range, one small row each, then give every range its offset.  ``order``
+    must decide between any two rows whose places matter.  For every column in
+    ``running_sums``, ``cum_<column>`` is its total up to and including the row;
+    nulls add nothing.
+    """
+    place = F.monotonically_increasing_id()
+    ranged = df.orderBy(*_cols(order)).select(
+        "*", F.shiftright(place, 33).alias("_range"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("_place")
+    )
+    ranged = materialize(ranged, "ordered")
+    totals = [F.count(F.lit(1)).alias("_rows"), *[F.sum(F.coalesce(c, F.lit(0))).alias(f"_total_{c}") for c in running_sums]]
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = lambda c, name: F.coalesce(F.sum(c).over(before), F.lit(0)).alias(name)
+    offsets = ranged.groupBy("_range").agg(*totals).select(
+        "_range", ahead("_rows", "_first"), *[ahead(f"_total_{c}", f"_before_{c}") for c in running_sums]
+    )
+    numbered = ranged.join(offsets, "_range")
+    upto = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    sums = [
+        (F.col(f"_before_{c}") + F.sum(F.coalesce(c, F.lit(0))).over(upto)).alias(f"cum_{c}") for c in running_sums
+    ]
+    return numbered.select(*df.columns, (F.col("_first") + F.col("_place")).alias(out), *sums)
