@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skewlog.llm import byte_bpe, fingerprints, mixture, quality_rules, secrets
+from skewlog.llm import (
+    byte_bpe,
+    fingerprints,
+    licenses,
+    line_dedup,
+    mixture,
+    near_duplicates,
+    quality_rules,
+    secrets,
+    toxicity,
+    web_archive,
+)
 from skewlog.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -36,3 +47,28 @@ def scan_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     return quality_rules.report_quality(read_table(spark, table_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
+    return toxicity.score_toxicity(read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "labels"))
+
+
+def archive_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Archive all pages, look every URL up in the capture index and read its records back."""
+    pages = read_table(spark, table_dir, "pages")
+    folder = web_archive.write_archive(pages)
+    return web_archive.read_captures(folder, web_archive.find_captures(folder, pages))
+
+
+def remove_copied_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's text without passages copied from earlier ones, and where they came from."""
+    cleaned = line_dedup.remove_copied_blocks(read_table(spark, table_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_blocks", "copied_from")
+
+
+def group_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    return near_duplicates.group_near_duplicates(read_table(spark, table_dir, "documents"), shingle_words=2)
+
+
+def scan_licenses(spark: SparkSession, table_dir: str) -> DataFrame:
+    return licenses.scan_licenses(read_table(spark, table_dir, "documents"))
