@@ -169,24 +169,28 @@ def verify(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) ->
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked = []
-            for a, b in zip(batch["ta"], batch["tb"]):
-                x, y = shingles(a, width), shingles(b, width)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * common >= min_percent * (len(x) + len(y) - common))
+            linked = [similar(shingles(a, width), shingles(b, width), min_percent) for a, b in zip(batch["ta"], batch["tb"])]
             yield batch.loc[linked, ["a", "b"]]
 
     of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"t{name}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long")
 
 
-def across_components(members: DataFrame, names: DataFrame, signed: DataFrame, min_percent: int, best_only: bool) -> DataFrame:
-    """Surviving pairs of bucket members that belong to different components.
+def similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= min_percent * (len(x) + len(y) - common)
+
+
+def across_components(
+    members: DataFrame, names: DataFrame, signed: DataFrame, texts: DataFrame, width: int, min_percent: int
+) -> DataFrame:
+    """Links between bucket members that belong to different components.
 
     A bucket's members are dealt to blocks, and every pair of blocks meets in one
-    group, so a group holds about two blocks however large the bucket is.
-    With ``best_only`` each member keeps only its likeliest partner in each other
-    component, which is enough to join components that are truly linked.
+    group, so a group holds about two blocks however large the bucket is.  A group
+    verifies surviving pairs itself and joins components as it goes: members that
+    are joined need no further comparison, and fewer links leave a group than it
+    has members.
     """
     named = members.join(names, members["doc_id"] == names["node"], "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
@@ -203,25 +207,26 @@ def across_components(members: DataFrame, names: DataFrame, signed: DataFrame, m
         .select("bucket", "doc_id", "component", "block", other.alias("other"))
         .select("bucket", "doc_id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
         .join(signed.select("doc_id", "signature"), "doc_id")
+        .join(texts, "doc_id")
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         one_block = group["i"].iloc[0] == group["j"].iloc[0]
-        ids, parts = group["doc_id"].to_numpy(), group["component"].to_numpy()
-        blocks, signed_rows = group["block"].to_numpy(), _signatures(group["signature"])
-        found = []
+        ids, parts, blocks = group["doc_id"].to_numpy(), group["component"].to_numpy().copy(), group["block"].to_numpy()
+        signed_rows, bodies = _signatures(group["signature"]), group["text"].to_numpy()
+        sets = lru_cache(maxsize=None)(lambda k: shingles(bodies[k], width))
+        links = []
         for k in range(len(group) - 1):
             rest = np.arange(k + 1, len(group))
             rest = rest[(parts[rest] != parts[k]) & (one_block | (blocks[rest] != blocks[k]))]
             if len(rest):
-                alive, agreed = surviving(np.broadcast_to(signed_rows[k], (len(rest), BANDS * ROWS)), signed_rows[rest], min_percent)
-                if len(alive):
-                    to = rest[alive]
-                    pairs = pd.DataFrame({"a": ids[k], "b": ids[to], "part": parts[to], "agreed": agreed})
-                    if best_only:
-                        pairs = pairs.sort_values("agreed", ascending=False).drop_duplicates("part")
-                    found.append(pairs[["a", "b"]])
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+                one = np.broadcast_to(signed_rows[k], (len(rest), BANDS * ROWS))
+                alive, agreed = surviving(one, signed_rows[rest], min_percent)
+                for other in rest[alive[np.argsort(-agreed)]]:
+                    if parts[other] != parts[k] and similar(sets(k), sets(other), min_percent):
+                        links.append((ids[k], ids[other]))
+                        parts[parts == parts[other]] = parts[k]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -258,18 +263,13 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent:
     texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = materialize(texts, "candidate_texts")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        return verify(pairs, texts, shingle_words, min_percent)
-
     stars = members.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = materialize(linked(prune(stars, signed, min_percent)), "links")
+    links = materialize(verify(prune(stars, signed, min_percent), texts, shingle_words, min_percent), "links")
     names = connected_components(links)
-    for best_only in (True, False):
-        more = linked(across_components(members.drop("hub"), names, signed, min_percent, best_only))
-        more = materialize(more, "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            names = connected_components(links)
+    more = across_components(members.drop("hub"), names, signed, texts, shingle_words, min_percent)
+    more = materialize(more, "links")
+    if not more.isEmpty():
+        names = connected_components(links.unionByName(more))
     first = F.coalesce("component", "first_id", "doc_id")
     return (
         described.select("doc_id", "n_shingles", "digest")
