@@ -82,24 +82,6 @@ def range_bucket(df: DataFrame, col: str, buckets: int = 1024) -> Column:
     return F.width_bucket(F.col(col), F.lit(lo), F.lit(hi + 1), F.lit(buckets))
 
 
-EXACT_COUNTS = 1024
-
-
-def count_desc_bucket(count_col: str, key_col: str) -> list[Column]:
-    """Bucket for 'count descending, then key ascending', with a bounded number of buckets.
-
-    Counts below ``EXACT_COUNTS`` get a band of their own, split further by
-    the key's first character (the long tail of rare keys is where most rows
-    are); larger counts share one band per eighth of a power of two.  Bands
-    never decrease along the order, so sorting inside each bucket is exact.
-    """
-    n = F.col(count_col)
-    exact = n < EXACT_COUNTS
-    band = F.when(exact, -n).otherwise(-(F.lit(EXACT_COUNTS) + F.floor(F.log2(n.cast("double")) * 8)))
-    prefix = F.when(exact, F.substring(F.col(key_col), 1, 1))
-    return [band.cast("long"), prefix]
-
-
 def take_smallest(
     df: DataFrame,
     order: Sequence[Column | str],

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skewlog.functions.calendar import DEFAULT_ZONE, calendar_columns, fixed_offset_ms, hour_bucket
 from skewlog.functions.ipv4 import long_to_ip, low_32
-from skewlog.operators.ordering import count_desc_bucket, number_in_order
+from skewlog.operators.ordering import number_globally
 from skewlog.schema import LOG_COLUMNS, LOG_DEFAULTS, LOG_TYPES, PROFILE_FIELDS
 
 REPORTS = ("time", "sip", "dip", "domain", "url")
@@ -39,7 +39,8 @@ def hour_key(ts_ms: Column, zone: str) -> Column:
 def hour_key_text(key: Column, zone: str) -> Column:
     """'yyyy-MM-dd HH' of a key made by ``hour_key``."""
     if _whole_hour_offset(zone):
-        return hour_bucket(key * HOUR_MS, zone)
+        # A time inside the hour; for negative hours the last one, as the first may lie below 64 bits.
+        return hour_bucket(F.when(key < 0, (key + 1) * HOUR_MS - 1).otherwise(key * HOUR_MS), zone)
     return key
 
 
@@ -106,16 +107,17 @@ def rank_report(report: DataFrame, key: str, partition: tuple[str, ...] = ("repo
     """Add ``pos`` from 1: 'time' rows by key, other reports by n descending then key."""
     is_time = F.col("report") == "time"
     order = [F.when(is_time, F.lit(0)).otherwise(-F.col("n")), F.col(key).asc_nulls_first()]
-    band, prefix = count_desc_bucket("n", key)
-    bucket = [F.when(is_time, F.lit(0)).otherwise(band), F.when(is_time, F.substring(F.col(key), 1, 7)).otherwise(prefix)]
-    numbered = number_in_order(report, order, bucket, out="pos", partition=partition)
-    return numbered.withColumn("pos", (F.col("pos") + 1).cast("int"))
+    numbered = number_globally(report, [*partition, *order], out="_at")
+    firsts = numbered.groupBy(*partition).agg(F.min("_at").alias("_first"))
+    return numbered.join(firsts, [*partition]).select(
+        *report.columns, (F.col("_at") - F.col("_first") + 1).cast("int").alias("pos")
+    )
 
 
 def sort_report(report: DataFrame, key: str = "value", count: str = "n") -> DataFrame:
     """Report rows with ``pos`` 1..r by count descending, then key (null first)."""
     order = [F.col(count).desc(), F.col(key).asc_nulls_first()]
-    numbered = number_in_order(report, order, count_desc_bucket(count, key), out="pos")
+    numbered = number_globally(report, order, out="pos")
     return numbered.select((F.col("pos") + 1).cast("int").alias("pos"), key, count)
 
 
@@ -184,10 +186,11 @@ def top_domains_by_hour(log: DataFrame, k: int = 10, zone: str = DEFAULT_ZONE) -
 DISTINCT_DIMENSIONS = ("src_ip", "dst_ip", "domain", "url")
 
 
-def dimension_values(log: DataFrame) -> DataFrame:
-    """``config_id, dimension, value`` with every dimension's value as text (nulls dropped)."""
+def dimension_values(log: DataFrame, with_nulls: bool = False) -> DataFrame:
+    """``config_id, dimension, value`` with every dimension's value as text; nulls only on request."""
     entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in DISTINCT_DIMENSIONS])
-    return log.select("config_id", F.inline(entries)).where(F.col("value").isNotNull())
+    values = log.select("config_id", F.inline(entries))
+    return values if with_nulls else values.where(F.col("value").isNotNull())
 
 
 def count_distinct_by_dimension(log: DataFrame) -> DataFrame:
@@ -197,11 +200,11 @@ def count_distinct_by_dimension(log: DataFrame) -> DataFrame:
     then count them per config and, after a second distinct on (dimension,
     value), for the whole log.
     """
-    distinct = dimension_values(log).distinct()
+    distinct = dimension_values(log, with_nulls=True).distinct()
     counted = distinct.groupingSets(
         [["config_id", "dimension", "value"], ["dimension", "value"]], "config_id", "dimension", "value"
     ).agg(F.grouping_id().alias("_g"))
-    totals = counted.groupBy("config_id", "dimension", "_g").agg(F.count(F.lit(1)).alias("n_distinct"))
+    totals = counted.groupBy("config_id", "dimension", "_g").agg(F.count("value").alias("n_distinct"))
     return totals.select("config_id", "dimension", "n_distinct")
 
 
@@ -230,7 +233,7 @@ def derive_hot_tier_from_log(log: DataFrame, share="0.9") -> DataFrame:
     counts = count_by_value(log.where(F.col("domain").isNotNull()), "domain").withColumnRenamed("value", "domain")
     total = counts.agg(F.sum("n")).first()[0] or 0
     order = [F.col("n").desc(), F.col("domain").asc()]
-    ranked = number_in_order(counts, order, count_desc_bucket("n", "domain"), out="rank", running_sum="n")
+    ranked = number_globally(counts, order, "rank", ["n"])
     before = F.col("cum_n") - F.col("n")
     keep = before * F.lit(target.denominator) < F.lit(target.numerator) * F.lit(total)
     return ranked.where(keep).select(
