@@ -144,8 +144,10 @@ def remove_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     found = find_copied_blocks(docs, min_words).select(
         F.col("doc_id").alias("_id"), F.col("blocks").alias("removed_blocks"), F.col("sources").alias("copied_from")
     )
-    inside = lambda i: F.exists("removed_blocks", lambda b: (b["first"] <= i) & (i <= b["last"]))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~inside(i)), "\n")
-    text = F.when(F.col("removed_blocks").isNull(), F.col("text")).otherwise(rest)
-    joined = docs.join(materialize(found, "copied_blocks"), docs["doc_id"] == F.col("_id"), "left")
-    return joined.withColumn("text", text).select(*docs.columns, "removed_blocks", "copied_from")
+    found = materialize(found, "copied_blocks")
+    removed = found["removed_blocks"]
+    inside = lambda i: F.exists(removed, lambda b: (b["first"] <= i) & (i <= b["last"]))
+    rest = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~inside(i)), "\n")
+    text = F.when(removed.isNull(), docs["text"]).otherwise(rest).alias("text")
+    joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
+    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns], removed, found["copied_from"])

@@ -106,6 +106,6 @@ def mix_sources(
 def take_mixture(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, columns unchanged."""
     copies = mix_sources(docs, **settings).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    repeated = docs.join(copies, docs["doc_id"] == F.col("_id"))
-    turns = repeated.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return turns.select(*[docs[c] for c in docs.columns])
+    repeated = docs.join(copies, docs["doc_id"] == copies["_id"])
+    turns = F.explode(F.sequence(F.lit(1), copies["copies"].cast("int"))).alias("_turn_in_mix")
+    return repeated.select(*[docs[c] for c in docs.columns], turns).select(*docs.columns)

@@ -282,4 +282,4 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent:
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One document of each group of near-duplicates, columns unchanged."""
     dropped = group_near_duplicates(docs, **settings).where("not kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")

@@ -123,7 +123,7 @@ def cascade(order: Sequence[str], measure) -> Column:
 def filter_documents(docs: DataFrame, text: str = "text", order: Sequence[str] | None = None) -> DataFrame:
     """The documents that no rule rejects, with their columns unchanged."""
     order = order or plan_cascade(docs, text)
-    return _with_words(docs, text).where(cascade(order, _measure)).select(*[docs[c] for c in docs.columns])
+    return docs.where(cascade(order, lambda name: MEASURES[name](whole_text(text), words(text))))
 
 
 def report_quality(docs: DataFrame, text: str = "text", key: str = "doc_id", order: Sequence[str] | None = None) -> DataFrame:
