@@ -20,13 +20,16 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Results of so many characters of text are held before they leave as one Arrow batch.
+BATCH_CHARACTERS = 2_000_000
 
 
 def byte_characters() -> list[str]:
@@ -66,10 +69,21 @@ def token_bytes(rank_file: bytes) -> dict[int, bytes]:
     return {i: b"".join(byte_of[c] for c in token) for token, i in vocab.items()}
 
 
+@lru_cache(maxsize=2)
+def token_characters(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each id, how many characters begin in its token, and whether it starts inside one."""
+    tokens = token_bytes(rank_file)
+    begun, inside = np.zeros(max(tokens) + 1, np.int32), np.zeros(max(tokens) + 1, np.int32)
+    for i, token in tokens.items():
+        begun[i] = sum(b & 0xC0 != 0x80 for b in token)
+        inside[i] = token[0] & 0xC0 == 0x80
+    return begun, inside
+
+
 class PieceCache(dict):
-    """Ids of each piece seen so far; it starts afresh once it holds ``limit`` characters."""
+    """Ids of each piece seen so far; it starts afresh once it holds about ``limit`` bytes."""
 
-    def __init__(self, tokenizer, limit: int = 20_000_000):
+    def __init__(self, tokenizer, limit: int = 100_000_000):
         super().__init__()
         self.tokenizer, self.limit, self.held = tokenizer, limit, 0
 
@@ -77,8 +91,8 @@ class PieceCache(dict):
         if self.held > self.limit:
             self.clear()
             self.held = 0
-        self.held += len(piece) + 20
         self[piece] = ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self.held += 250 + 2 * len(piece) + 40 * len(ids)
         return ids
 
 
@@ -92,23 +106,23 @@ def splitter() -> regex.Pattern:
     return regex.compile(PATTERN)
 
 
-def encode(text: str, rank_file: bytes) -> list[int]:
-    return list(chain.from_iterable(map(piece_cache(rank_file).__getitem__, splitter().findall(text))))
+def encode(text: str, rank_file: bytes) -> np.ndarray:
+    pieces = map(piece_cache(rank_file).__getitem__, splitter().findall(text))
+    return np.fromiter(chain.from_iterable(pieces), np.int32)
 
 
-def decode(ids: list[int], rank_file: bytes) -> bytes:
-    return b"".join(map(token_bytes(rank_file).__getitem__, ids))
+def decode(ids: np.ndarray, rank_file: bytes) -> bytes:
+    return b"".join(map(token_bytes(rank_file).__getitem__, ids.tolist()))
 
 
-def character_offsets(ids: list[int], rank_file: bytes) -> tuple[list[int], list[int]]:
+def character_offsets(ids: np.ndarray, rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each token starts and ends in the text, in characters, the end exclusive.
 
     A token that holds only part of a character's bytes covers that character.
     """
-    tokens = [token_bytes(rank_file)[i] for i in ids]
-    begun = list(accumulate((sum(b & 0xC0 != 0x80 for b in t) for t in tokens), initial=0))
-    starts = [n - (t[0] & 0xC0 == 0x80) for n, t in zip(begun, tokens)]
-    return starts, begun[1:]
+    begun, inside = token_characters(rank_file)
+    ends = np.cumsum(begun[ids], dtype=np.int32)
+    return ends - begun[ids] - inside[ids], ends
 
 
 def _map_texts(docs: DataFrame, key: str, text: str, columns: dict[str, pa.DataType], schema: str, row) -> DataFrame:
@@ -116,10 +130,15 @@ def _map_texts(docs: DataFrame, key: str, text: str, columns: dict[str, pa.DataT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row(t.as_py() or "") for t in batch.column(1)]
-            values = zip(*rows) if rows else [()] * len(columns)
-            arrays = [pa.array(v, kind) for v, kind in zip(values, columns.values())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [key, *columns])
+            rows, first, held = [], 0, 0
+            for k, value in enumerate(batch.column(1), 1):
+                value = value.as_py() or ""
+                rows.append(row(value))
+                held += len(value)
+                if held >= BATCH_CHARACTERS or k == len(batch):
+                    arrays = [pa.array(v, kind) for v, kind in zip(zip(*rows), columns.values())]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), *arrays], [key, *columns])
+                    rows, first, held = [], k, 0
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, docs[text].alias("_text")).mapInArrow(run, f"`{key}` {kind}, {schema}")
@@ -141,7 +160,8 @@ def decode_documents(encoded: DataFrame, rank_file: bytes, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [decode(i.as_py() or [], rank_file).decode("utf-8", "replace") for i in batch.column(1)]
+            lists = (np.asarray(i.values if i.is_valid else [], np.int32) for i in batch.column(1))
+            texts = [decode(ids, rank_file).decode("utf-8", "replace") for ids in lists]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], [key, "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
@@ -157,7 +177,7 @@ def digest_round_trip(docs: DataFrame, rank_file: bytes, key: str = "doc_id", te
 
     def row(value: str):
         ids = encode(value, rank_file)
-        joined = ",".join(map(str, ids)).encode()
+        joined = ",".join(map(str, ids.tolist())).encode()
         return len(ids), hashlib.sha256(joined).hexdigest(), hashlib.sha256(decode(ids, rank_file)).hexdigest()
 
     columns = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
