@@ -2,87 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewlog.operators.profile import dimension_values
 
-EXACT_BELOW = 200
-
-
-def approx_distinct_by_dimension(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_by_dimension(log: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Estimated distinct values per (config_id, dimension) and per dimension overall.
 
-    HyperLogLog++ sketches keep memory fixed per group.  Groups whose estimate
-    is small are recounted exactly on a second, cheap pass restricted to them,
-    so small counts are exact.
+    One pass with theta sketches of ``2 ** lg_entries`` entries: memory per group is
+    fixed, smaller counts are exact and larger ones have a standard error below 1%.
+    A group with only null values counts 0.
     """
-    values = dimension_values(log)
-    estimates = values.groupingSets([["config_id", "dimension"], ["dimension"]], "config_id", "dimension").agg(
-        F.approx_count_distinct("value", rsd).alias("estimate")
-    ).persist()
-    small = [(r["config_id"], r["dimension"]) for r in estimates.where(F.col("estimate") <= EXACT_BELOW).collect()]
-    if not small:
-        return estimates
-    small_cfg = {(c, d) for c, d in small if c is not None}
-    small_all = {d for c, d in small if c is None}
-    exact_rows = []
-    if small_cfg:
-        cond = None
-        for c, d in small_cfg:
-            term = (F.col("config_id") == F.lit(c)) & (F.col("dimension") == F.lit(d))
-            cond = term if cond is None else cond | term
-        exact_rows.append(
-            values.where(cond).groupBy("config_id", "dimension").agg(F.countDistinct("value").alias("exact"))
-        )
-    if small_all:
-        exact_rows.append(
-            values.where(F.col("dimension").isin(*small_all)).groupBy("dimension").agg(F.countDistinct("value").alias("exact"))
-            .select(F.lit(None).cast("int").alias("config_id"), "dimension", "exact")
-        )
-    exact = exact_rows[0] if len(exact_rows) == 1 else exact_rows[0].unionByName(exact_rows[1])
-    cond = estimates["config_id"].eqNullSafe(exact["config_id"]) & (estimates["dimension"] == exact["dimension"])
-    joined = estimates.join(F.broadcast(exact), cond, "left")
-    return joined.select(
-        estimates["config_id"], estimates["dimension"],
-        F.coalesce(exact["exact"], estimates["estimate"]).cast("long").alias("estimate"),
-    )
-
+    values = dimension_values(log, with_nulls=True)
+    hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, lg_entries))
+    groups = [["config_id", "dimension"], ["dimension"]]
+    return values.groupingSets(groups, "config_id", "dimension").agg(F.coalesce(estimate, F.lit(0)).cast("long").alias("estimate"))
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches, keeping at most ``capacity`` counters."""
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["value"].value_counts(dropna=True)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"value": counters.index.astype(str), "n": counters.values.astype("int64")})
+def approx_top_values(values: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Most frequent values of a ``value`` column: ``rank, value, estimate``.
 
-    return summarise
-
-
-def approx_top_values(values: DataFrame, k: int = 20, capacity: int = 4096) -> DataFrame:
-    """Heavy hitters of a ``value`` column: ``rank, value, estimate``.
-
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters, so
-    memory is bounded whatever the data; summaries are summed per value and
-    the ``k`` largest estimates kept.  An estimate is below the true count by
-    at most T/(capacity+1), T being the number of non-null values.
+    One pass with a sketch of ``tracked`` counters; estimates are off by less than
+    a thousandth of the non-null values.
     """
-    summaries = values.select("value").where(F.col("value").isNotNull()).mapInPandas(
-        _misra_gries(capacity), "value string, n long"
-    )
-    merged = summaries.groupBy("value").agg(F.sum("n").alias("estimate"))
-    top = merged.orderBy(F.col("estimate").desc(), F.col("value").asc()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("estimate").desc(), F.col("value").asc())))
-    return ranked.select(F.col("rank").cast("int"), "value", F.col("estimate").cast("long"))
+    top = values.where("value is not null").agg(F.expr(f"approx_top_k(value, {int(k)}, {int(tracked)})").alias("top"))
+    ordered = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("value"))))
+    ranked = top.select(F.posexplode(ordered).alias("at", "entry"))
+    return ranked.select((F.col("at") + 1).alias("rank"), "entry.value", (-F.col("entry.less")).alias("estimate"))
 
 
 def approx_ts_quantiles(log: DataFrame, probabilities: list[float], accuracy: int = 100_000) -> DataFrame:

@@ -82,15 +82,15 @@ def fit_workload_from_log(log: DataFrame) -> DataFrame:
     seg_tot = Window.partitionBy("config_id")
     ordered = segments.withColumn("_i", F.row_number().over(seg_w)).withColumn("_share", F.col("n") / F.sum("n").over(seg_tot))
     time_rows = ordered.groupBy("config_id").agg(
-        F.array_sort(F.collect_list(F.struct("_i", "seg_start", "seg_end", "_share"))).alias("segs"), F.sum("n").alias("rows")
+        F.array_sort(F.collect_list(F.struct("_i", "seg_start", "seg_end", "_share"))).alias("segs")
     )
     points = F.concat_ws(",", F.transform("segs", lambda s: s["seg_start"].cast("string")), F.element_at("segs", -1)["seg_end"].cast("string"))
     weights = F.concat_ws(",", F.transform("segs", lambda s: F.format_number(s["_share"], 4)))
     time_settings = time_rows.select(
         "config_id", F.inline(F.array(
-            F.struct(F.lit("count").alias("name"), F.col("rows").cast("string").alias("value")),
             F.struct(F.lit("discontinuity.point").alias("name"), points.alias("value")),
             F.struct(F.lit("distribution").alias("name"), weights.alias("value")),
         ))
     )
-    return time_settings.unionByName(shares)
+    counts = log.groupBy("config_id").agg(F.lit("count").alias("name"), F.count("*").cast("string").alias("value"))
+    return counts.unionByName(time_settings).unionByName(shares)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewlog.functions.calendar import DEFAULT_ZONE
-from skewlog.operators import approx, profile
+from skewlog.operators import approx, profile, traffic
 from skewlog.operators.generate import gen_uniform as gen_uniform_rows
 from skewlog.operators.sampling import filter_random as filter_random_rows
 from skewlog.operators.sampling import sample_occurrences
@@ -22,7 +22,7 @@ from skewlog.session import scratch_dir
 from skewlog.functions.logtext import render_line
 from skewlog.sources.logfiles import log_lines, report_lines, write_single_file, write_text
 from skewlog.sources.tables import read_table, read_with_occurrence
-from skewlog.sources.value_lists import scan_value_list
+from skewlog.sources.value_lists import encode_locations, scan_value_list
 
 
 def _log(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -192,6 +192,23 @@ def approx_top_domains(spark: SparkSession, table_dir: str, k: int = 20) -> Data
     return top.withColumnRenamed("value", "domain")
 
 
+def sessionize_access_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Visits of each source address, 30 minutes without a request ending one."""
+    return traffic.sessionize(_log(spark, table_dir))
+
+
+def count_traffic_between_provinces(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Log rows per source and destination province, the latter looked up in the location lines."""
+    locations = encode_locations(read_table(spark, table_dir, "iplbs_lines"))
+    return traffic.count_between_provinces(_log(spark, table_dir), locations)
+
+
+def balance_log_by_domain(spark: SparkSession, table_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
+    """The log with frequent domains thinned out to about ``k`` rows, to compare with the skewed one."""
+    log = read_with_occurrence(spark, table_dir, "access_log")
+    return traffic.balance_by_domain(log, k, seed, ["_file", "_row"]).select(*LOG_COLUMNS, "weight")
+
+
 APPROX_PROBABILITIES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 
 
@@ -210,6 +227,15 @@ def fit_workload_from_log(spark: SparkSession, table_dir: str) -> DataFrame:
 
 _LOG_COLS = ", ".join(LOG_COLUMNS)
 
+SESSIONIZE_ACCESS_LOG_SQL = """
+WITH gaps AS (
+  SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY src_ip ORDER BY ts_ms) AS gap
+  FROM access_log WHERE ts_ms <> 0 AND src_ip <> -1),
+visits AS (
+  SELECT *, count(*) FILTER (WHERE gap > 1800000) OVER (PARTITION BY src_ip ORDER BY ts_ms) AS visit FROM gaps)
+SELECT src_ip, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS n, count(DISTINCT domain) AS domains
+FROM visits GROUP BY src_ip, visit"""
+
 COUNT_BY_VALUE_SQL = "SELECT domain AS value, count(*)::BIGINT AS n FROM access_log GROUP BY domain"
 
 COUNT_BY_IP_SQL = f"SELECT src_ip, {dotted('src_ip')} AS ip, count(*)::BIGINT AS n FROM access_log GROUP BY src_ip"

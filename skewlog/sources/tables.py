@@ -19,9 +19,9 @@ def read_with_occurrence(spark: SparkSession, table_dir: str, name: str) -> Data
     """Read a table plus ``_file`` and ``_row``, a stable key of each row occurrence.
 
     Tables without a unique key (the access log repeats rows) still need a key
-    per occurrence for reproducible sampling; the file name and the row's index
-    inside its Parquet file give one that does not depend on how the files are
+    per occurrence for reproducible sampling; the file's path (names repeat across
+    partition folders) and the row's index inside the file give one that does not depend on how the files are
     split into partitions.
     """
     df = spark.read.parquet(table_path(table_dir, name))
-    return df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
