@@ -1,16 +1,21 @@
 """Remove passages that later documents share with earlier ones, line by line.
 
-1. Every line with a word is hashed; for each line found in several documents the
-   one with the smallest id is its first holder.
-2. A document's neighbouring shared lines form runs.  Runs of fewer than
-   ``MIN_WORDS`` words can't hold a passage and are dropped; the others name the
-   earlier documents to compare with, at most one for each shared line.
-3. Each such pair is aligned by patience diff: lines that occur once in both
+1. Every line with a word is a unit and hashed by its words.
+   Every shortest run of neighbouring units with ``MIN_WORDS`` words or more is
+   hashed too.  For each hash found in several documents, the one with the
+   smallest id is its first holder.
+2. A run that an earlier document holds is a copy, however often and in whatever
+   order either document has it.
+3. Passages with changes in between hold no such run.  Neighbouring shared units
+   with ``MIN_WORDS`` words in all name the earlier documents to compare with, at
+   most one for each unit, unless copied runs cover them already.
+4. Each such pair is aligned by patience diff: units that occur once in both
    documents anchor the alignment, which then grows around and between them.
-4. Aligned lines that form a block of ``MIN_WORDS`` words or more in the later
+   What is left is aligned again until no further block is found.
+5. Copied units that form a block of ``MIN_WORDS`` words or more in the later
    document are deleted there, with the blank lines inside the block.
 
-The first holder of a line keeps it, so no wording disappears from the corpus.
+The first holder of a unit keeps it, so no wording disappears from the corpus.
 
 Defined results: null, empty and one-line texts are handled like others; a later
 exact copy loses all its lines and keeps an empty text; short shared lines such
@@ -21,17 +26,57 @@ and are never compared with each other.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skewlog.llm.text import WORD, whole_text
+from skewlog.llm.text import whole_text
 from skewlog.session import materialize
 
 MIN_WORDS = 30
+# An odd number and its inverse modulo 2**64, for hashes of runs.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def units(text: str) -> tuple[list[int], ...]:
+    """Hash, words, start, end and line of each line that has a word."""
+    found, begin = [], 0
+    for number, line in enumerate(text.split("\n")):
+        start = 0
+        for end in [len(line)]:
+            # Bytes are split at exactly the characters that end a word.
+            if words := line[start:end].encode().split():
+                key = int.from_bytes(blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True)
+                found.append((key, len(words), begin + start, begin + end, number))
+            start = end
+        begin += len(line) + 1
+    return tuple(map(list, zip(*found))) if found else ([], [], [], [], [])
+
+
+def runs(keys: list[int], n_words: list[int], min_words: int) -> tuple[np.ndarray, ...]:
+    """Hash, first, last and words of the shortest runs of ``min_words`` words from each unit on and up to each unit."""
+    size = len(keys)
+    total = np.concatenate([[0], np.cumsum(n_words, dtype=np.int64)])
+    ends = np.searchsorted(total, total[:-1] + min_words) - 1
+    starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    places = np.arange(size)
+    onward = (ends < size) & (ends > places)
+    upward = (starts >= 0) & (starts < places) & (ends[starts] != places)
+    first = np.concatenate([places[onward], starts[upward]])
+    last = np.concatenate([ends[onward], places[upward]])
+    factors = np.ones((2, size + 1), np.uint64)
+    factors[:, 1:] = np.array([[BASE], [INVERSE]], np.uint64)
+    powers, inverses = np.cumprod(factors, axis=1)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(np.array(keys, np.int64).view(np.uint64) * powers[:-1], out=sums[1:])
+    hashes = (sums[last + 1] - sums[first]) * inverses[first]
+    return hashes.view(np.int64), first, last, total[last + 1] - total[first]
 
 
 def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -82,72 +127,123 @@ def blocks(places: list[int], n_words: list[int], min_words: int) -> list[tuple[
     return found
 
 
-def _partners(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+def copied_places(later: list[int], earlier: list[int], n_words: list[int], min_words: int) -> list[int]:
+    """Places of ``later`` aligned with ``earlier``, moved passages included."""
+    copied = {i for i, _ in patience_align(later, earlier)}
+    held = set(earlier)
+    while True:
+        left = [i for i, x in enumerate(later) if i not in copied and x in held]
+        if sum(n_words[i] for i in left) < min_words:
+            return sorted(copied)
+        again = [left[i] for i, _ in patience_align([later[i] for i in left], earlier)]
+        found = blocks(again, [n_words[i] for i in again], min_words)
+        if not found:
+            return sorted(copied)
+        copied.update(i for start, end in found for i in again[start : end + 1])
+
+
+def _split(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = set()
+        rows = []
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            keys, n_words, start, end, line = units(text)
+            places = np.arange(len(keys))
+            alone = (np.array(keys, np.int64), places, places, np.array(n_words, np.int64))
+            spans = [np.concatenate(both) for both in zip(alone, runs(keys, n_words, min_words))]
+            rows.append((doc_id, len(text), start, end, line, *spans))
+        yield pd.DataFrame(rows, columns=["doc_id", "size", "start", "end", "line", "h", "first", "last", "n"])
+
+
+def _compare(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """Copied places by holder, and with null places the documents still to be aligned."""
+    for batch in batches:
+        rows = []
         for doc_id, shared in zip(batch["doc_id"], batch["shared"]):
-            shared = sorted((s["i"], s["n"], s["first"]) for s in shared)
-            for start, end in blocks([s[0] for s in shared], [s[1] for s in shared], min_words):
-                rows |= {(doc_id, s[2]) for s in shared[start : end + 1]}
-        yield pd.DataFrame(sorted(rows), columns=["later", "earlier"], dtype="int64")
+            shared = sorted((s["first"], s["last"], s["n"], s["holder"]) for s in shared)
+            copied, covered = defaultdict(set), set()
+            for first, last, n, holder in shared:
+                if n >= min_words:
+                    copied[holder].update(range(first, last + 1))
+                    covered.update(range(first, last + 1))
+            rows += [(doc_id, holder, sorted(places)) for holder, places in sorted(copied.items())]
+            alone, partners = [s for s in shared if s[0] == s[1]], set()
+            for start, end in blocks([s[0] for s in alone], [s[2] for s in alone], min_words):
+                if any(s[0] not in covered for s in alone[start : end + 1]):
+                    partners |= {s[3] for s in alone[start : end + 1]}
+            rows += [(doc_id, holder, None) for holder in sorted(partners)]
+        yield pd.DataFrame(rows, columns=["later", "earlier", "copied"]).astype({"later": "int64", "earlier": "int64"})
 
 
 def find_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, blocks, sources``: first and last line (from 0) of each copied block, and whose lines they are."""
-    line = lambda x, i: F.struct(F.xxhash64(x).alias("h"), i.alias("at"), F.regexp_count(x, F.lit(WORD)).alias("n"))
-    lines = F.filter(F.transform(F.split(whole_text("text"), "\n"), line), lambda x: x["n"] > 0)
-    lined = docs.where("doc_id is not null").select("doc_id", lines.alias("lines")).dropDuplicates(["doc_id"])
+    """``doc_id, blocks, sources``: first character and end of each copied block, and whose text they are."""
+    texts = docs.where("doc_id is not null").select("doc_id", whole_text("text").alias("text")).dropDuplicates(["doc_id"])
+    arrays = "start array<int>, end array<int>, line array<int>, h array<long>, first array<int>, last array<int>, n array<int>"
+    lined = texts.mapInPandas(lambda batches: _split(batches, min_words), f"doc_id long, size int, {arrays}")
     lined = materialize(lined, "lines")
-    each = lined.select("doc_id", F.posexplode("lines").alias("i", "line")).select("doc_id", "i", "line.h", "line.n")
-    holders = each.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    each = lined.select("doc_id", F.inline(F.arrays_zip("h", "first", "last", "n")))
+    holders = each.groupBy("h").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest")
     shared = (
         each.join(holders, "h")
-        .where("doc_id > first")
+        .where("doc_id > holder")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("i", "n", "first")).alias("shared"))
+        .agg(F.collect_list(F.struct("first", "last", "n", "holder")).alias("shared"))
     )
-    pairs = shared.mapInPandas(lambda batches: _partners(batches, min_words), "later long, earlier long")
-    pairs = materialize(pairs, "line_partners")
-    as_pair = lambda name: lined.select(F.col("doc_id").alias(name), F.col("lines.h").alias(f"{name}_lines"))
+    compared = shared.mapInPandas(lambda batches: _compare(batches, min_words), "later long, earlier long, copied array<int>")
+    compared = materialize(compared, "line_partners")
+    alone = lambda name: F.slice(name, F.lit(1), F.size("start"))
+    as_pair = lambda name: lined.select(F.col("doc_id").alias(name), alone("h").alias(f"{name}_lines"), alone("n").alias(f"{name}_n"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [
-                [i for i, _ in patience_align(list(a), list(b))] for a, b in zip(batch["later_lines"], batch["earlier_lines"])
-            ]
+            sides = zip(batch["later_lines"], batch["earlier_lines"], batch["later_n"])
+            found = [copied_places(a.tolist(), b.tolist(), n.tolist(), min_words) for a, b, n in sides]
             yield pd.DataFrame({"later": batch["later"], "earlier": batch["earlier"], "copied": found})
 
-    aligned = pairs.join(as_pair("earlier"), "earlier").join(as_pair("later"), "later")
+    pairs = compared.where("copied is null").select("later", "earlier")
+    aligned = pairs.join(as_pair("earlier").drop("earlier_n"), "earlier").join(as_pair("later"), "later")
     aligned = aligned.mapInPandas(align, "later long, earlier long, copied array<int>")
-    copied = aligned.groupBy("later").agg(
+    copied = compared.where("copied is not null").unionByName(aligned).groupBy("later").agg(
         F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied"), F.sort_array(F.collect_set("earlier")).alias("sources")
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for places, at, n in zip(batch["copied"], batch["at"], batch["n"]):
-                places = sorted(places)
-                kept = blocks(places, [n[p] for p in places], min_words)
-                found.append([{"first": int(at[places[s]]), "last": int(at[places[e]])} for s, e in kept])
+            for places, size, start, end, line, n in zip(*[batch[c] for c in ("copied", "size", "start", "end", "line", "n")]):
+                places, spans = sorted(places), []
+                for s, e in blocks(places, [n[p] for p in places], min_words):
+                    first, last = places[s], places[e]
+                    begin, stop = int(start[first]), int(end[last])
+                    opens = first == 0 or line[first - 1] != line[first]
+                    closes = last == len(line) - 1 or line[last + 1] != line[last]
+                    if opens and closes:
+                        # Whole lines go with one line break.
+                        begin, stop = (begin - 1, stop) if begin else (0, min(stop + 1, size))
+                    spans.append({"first": begin, "end": stop})
+                found.append(spans)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "blocks": found, "sources": batch["sources"]})
 
     located = copied.join(lined, copied["later"] == lined["doc_id"]).select(
-        "doc_id", "copied", "sources", F.col("lines.at").alias("at"), F.col("lines.n").alias("n")
+        "doc_id", "copied", "sources", "size", "start", "end", "line", alone("n").alias("n")
     )
-    schema = "doc_id long, blocks array<struct<first:int,last:int>>, sources array<long>"
+    schema = "doc_id long, blocks array<struct<first:int,end:int>>, sources array<long>"
     return located.mapInPandas(cut, schema).where(F.size("blocks") > 0)
 
 
 def remove_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with copied blocks cut from ``text``, plus ``removed_blocks`` and ``copied_from``, null if untouched."""
+    """``docs`` with copied blocks cut from ``text``, plus ``removed_blocks`` and ``copied_from``, null if untouched.
+
+    Blocks are given by their first character, from 0, and their end, exclusive.
+    """
     found = find_copied_blocks(docs, min_words).select(
         F.col("doc_id").alias("_id"), F.col("blocks").alias("removed_blocks"), F.col("sources").alias("copied_from")
     )
     found = materialize(found, "copied_blocks")
-    removed = found["removed_blocks"]
-    inside = lambda i: F.exists(removed, lambda b: (b["first"] <= i) & (i <= b["last"]))
-    rest = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~inside(i)), "\n")
-    text = F.when(removed.isNull(), docs["text"]).otherwise(rest).alias("text")
+    removed, whole = found["removed_blocks"], docs["text"]
+    # What stands before each block, and after the last one.
+    begins = F.concat(F.array(F.lit(0)), removed["end"])
+    ends = F.concat(removed["first"], F.array(F.length(whole)))
+    rest = F.array_join(F.zip_with(begins, ends, lambda b, e: F.substring(whole, b + 1, e - b)), "")
+    text = F.when(removed.isNull(), whole).otherwise(rest).alias("text")
     joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns], removed, found["copied_from"])
