@@ -1,6 +1,6 @@
-"""Remove passages that later documents share with earlier ones, line by line.
+"""Remove passages that later documents share with earlier ones, sentence by sentence.
 
-1. Every line with a word is a unit and hashed by its words.
+1. Lines are cut at sentence ends into units, which are hashed by their words.
    Every shortest run of neighbouring units with ``MIN_WORDS`` words or more is
    hashed too.  For each hash found in several documents, the one with the
    smallest id is its first holder.
@@ -25,6 +25,7 @@ and are never compared with each other.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -39,17 +40,18 @@ from skewlog.llm.text import whole_text
 from skewlog.session import materialize
 
 MIN_WORDS = 30
+SENTENCE_END = re.compile(r"""[.!?\u2026]["')\]\u201d\u2019\u00bb]*[\x20\x09-\x0D]+|[\u3002\uff01\uff1f]["\u201d\u2019\u300d\u300f]*[\x20\x09-\x0D]*""")
 # An odd number and its inverse modulo 2**64, for hashes of runs.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def units(text: str) -> tuple[list[int], ...]:
-    """Hash, words, start, end and line of each line that has a word."""
+    """Hash, words, start, end and line of each sentence or rest of a line that has a word."""
     found, begin = [], 0
     for number, line in enumerate(text.split("\n")):
         start = 0
-        for end in [len(line)]:
+        for end in [*[m.end() for m in SENTENCE_END.finditer(line)], len(line)]:
             # Bytes are split at exactly the characters that end a word.
             if words := line[start:end].encode().split():
                 key = int.from_bytes(blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True)
@@ -182,6 +184,8 @@ def find_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     lined = materialize(lined, "lines")
     each = lined.select("doc_id", F.inline(F.arrays_zip("h", "first", "last", "n")))
     holders = each.groupBy("h").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest")
+    # Read from a table, they let a very common line be spread over many tasks in the join.
+    holders = materialize(holders, "line_holders")
     shared = (
         each.join(holders, "h")
         .where("doc_id > holder")
