@@ -4,8 +4,10 @@
 and long hexadecimal strings.  Other secrets are long unbroken strings without a
 format.  Two character Markov models, one of random strings and one of ordinary
 identifiers, each give such a string a log-likelihood; a string is reported when
-their ratio per character favours the random model by ``MIN_RATIO``.  Rulers
-and other strings of fewer than ``MIN_DISTINCT`` different characters are not
+their ratio per character favours the random model by ``MIN_RATIO``.  A name and
+its value, or the parts of a path, often form one such string, so every stretch
+between separators that is long enough is judged by itself as well; those that
+look random are reported, overlapping ones as one.  Rulers and other strings of fewer than ``MIN_DISTINCT`` different characters are not
 secrets.
 
 Spans are ``kind:start:end`` in characters, end exclusive.  Defined results: null
@@ -27,6 +29,8 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 BASE_PATTERNS = [("assign", ASSIGNED, 2, 8), ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]{32,}", 0, 32)]
 
 UNBROKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# At each part of an unbroken string, the shortest stretch of whole parts with 20 characters; '=' only ends one.
+STRETCH = r"(?<![A-Za-z0-9])(?=([A-Za-z0-9][A-Za-z0-9+/_-]{19,}?(?![A-Za-z0-9])(?:=+(?![A-Za-z0-9]))?))"
 ALPHABET_SIZE = 128
 MIN_RATIO = 1.5
 MIN_DISTINCT = 8
@@ -63,6 +67,37 @@ def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) ->
     return F.when(text.rlike(pattern), bind(zipped, place)).otherwise(none)
 
 
+def stretches(span: Column) -> Column:
+    """The span and every other ``STRETCH`` within it, as structs like the span."""
+    # No match stands at the very start, where splitting would leave out the empty piece before it.
+    padded = F.concat(F.lit(" "), span["value"])
+    values = F.regexp_extract_all(padded, F.lit(STRETCH), F.lit(1))
+    state = F.struct((span["start"] - 1).alias("at"), F.array(span).alias("spans"))
+
+    def step(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["gap"])
+        end = start + F.length(part["value"])
+        one = F.struct(start.alias("start"), span["kind"].alias("kind"), end.alias("end"), part["value"].alias("value"))
+        spans = F.when(part["value"] == span["value"], state["spans"]).otherwise(F.array_append(state["spans"], one))
+        return F.struct(start.alias("at"), spans.alias("spans"))
+
+    gaps = F.slice(F.split(padded, STRETCH), F.lit(1), F.size(values))
+    return F.aggregate(F.arrays_zip(gaps.alias("gap"), values.alias("value")), state, step, lambda state: state["spans"])
+
+
+def join_overlapping(spans: Column) -> Column:
+    """Spans in order of their start, overlapping ones as one, without their ``value``."""
+    bare = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+
+    def step(done: Column, s: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], s["end"]).alias("end"))
+        joined = F.array_append(F.slice(done, F.lit(1), F.size(done) - 1), longer)
+        return F.when((F.size(done) > 0) & (s["start"] < last["end"]), joined).otherwise(F.array_append(done, s))
+
+    return F.aggregate(bare, F.array().cast("array<struct<start:int,kind:string,end:int>>"), step)
+
+
 def _bigrams(value: Column) -> Column:
     """Index of each pair of neighbouring characters in a table of ``ALPHABET_SIZE`` squared."""
     codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
@@ -139,7 +174,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", key:
     overlaps = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     varied = lambda value: F.size(F.array_distinct(F.split(value, ""))) >= MIN_DISTINCT
     looks_random = lambda value: varied(value) & (log_ratio(value, ratios) >= MIN_RATIO)
-    added = F.filter("unbroken", lambda s: ~overlaps(s) & looks_random(s["value"]))
+    judged = F.flatten(F.transform("unbroken", stretches))
+    added = join_overlapping(F.filter(judged, lambda s: ~overlaps(s) & looks_random(s["value"])))
     return candidates.select(key, *[p[0] for p in BASE_PATTERNS], "base", added.alias("added"))
 
 
@@ -152,7 +188,8 @@ def written(spans: Column) -> Column:
 def report_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Counts of base spans by kind, a digest of them, and all spans as text."""
     found = find_secrets(docs, train_ratios(labelled_samples(docs, text)), text, key)
-    everything = F.array_sort(F.concat("base", "added"), lambda a, b: a["start"] - b["start"])
+    bare = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    everything = F.array_sort(F.concat(bare, "added"), lambda a, b: a["start"] - b["start"])
     return found.select(
         key,
         *[F.size(p[0]).cast("long").alias(f"n_{p[0]}") for p in BASE_PATTERNS],
