@@ -1,18 +1,22 @@
 """Find license notices by conditional compression.
 
-Lines that mention licensing form candidate blocks.  A block is compressed alone
-and with each known wording as a raw zstandard dictionary: the better a wording
-predicts the block, the smaller the second result.  The wordings with the largest
-reductions are then compared with the block word by word, and the one with the
-fewest differences is reported together with these differences.
-
-Defined results: null and empty texts have no notices; a block that matches no
-wording closely is not reported; every occurrence of a notice is reported.
+Wherever a text has most words of a known wording close together, these words are
+compared with the wording one by one.  The place is then compressed alone and with
+the wording as a raw zstandard dictionary; a wording that predicts the place makes
+the second result smaller.  Among wordings that overlap, the one with the fewest
+differences is reported together with these differences.
+
+Defined results: null and empty texts have no notices; a place that matches no
+wording closely is not reported; every occurrence of a notice is reported, wrapped
+lines and comment signs included.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -21,9 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MENTION = r"(?i)licen[cs]e|copyright|warranty|redistribut|permission is hereby|public domain"
-FINALISTS = 4
+MENTION = r"(?i)licen[cs]e|copyright|warranty|redistribut|permission\W+is\W+hereby|public\W+domain"
 MIN_COVERAGE = 0.8
+# Words with a letter or digit; comment signs at the start of lines are none.
+NOTICE_WORD = re.compile(r"\S*\w\S*")
 
 # Common wordings of license notices, by SPDX identifier.
 NOTICES = [
@@ -63,49 +68,68 @@ def _compressors():
     return plain, primed
 
 
-def reductions(block: str) -> list[tuple[float, int]]:
-    """Share of the compressed size that each wording saves, largest first, with the wording's number."""
+def reduction(place: str, i: int) -> float:
+    """Share of the compressed size of ``place`` that wording ``i`` saves."""
     plain, primed = _compressors()
-    data = block.encode()
-    alone = len(plain.compress(data))
-    return sorted(((1 - len(p.compress(data)) / alone, i) for i, p in enumerate(primed)), key=lambda r: (-r[0], r[1]))
+    data = place.encode()
+    return 1 - len(primed[i].compress(data)) / len(plain.compress(data))
 
 
-def differences(wording: str, block: str) -> tuple[float, list[str]]:
-    """Share of the wording's words that the block has in order, and what the block changes within them."""
-    expected, found = wording.split(), block.split()
+def differences(expected: list[str], found: list[str]) -> tuple[float, list[str], int, int]:
+    """Share of the wording's words found in order, what is changed within them, and where they begin and end."""
     steps = SequenceMatcher(None, expected, found, autojunk=False).get_opcodes()
-    while steps and steps[0][0] == "insert":
+    if all(step[0] != "equal" for step in steps):
+        return 0.0, [], 0, 0
+    while steps[0][0] == "insert":
         steps = steps[1:]
-    while steps and steps[-1][0] == "insert":
+    while steps[-1][0] == "insert":
         steps = steps[:-1]
     same = sum(e - s for kind, s, e, _, _ in steps if kind == "equal")
     changes = [f"{' '.join(expected[s:e])} -> {' '.join(found[x:y])}" for kind, s, e, x, y in steps if kind != "equal"]
-    return same / len(expected), changes
+    return same / len(expected), changes, steps[0][3], steps[-1][4]
 
 
-@lru_cache(maxsize=50_000)
-def identify(block: str) -> tuple | None:
-    """License, size reduction and wording differences of the best confirmed wording."""
-    best = None
-    for gain, i in reductions(block)[:FINALISTS]:
-        coverage, changes = differences(NOTICES[i][1], block)
-        if coverage >= MIN_COVERAGE and (best is None or (len(changes), -coverage) < best[0]):
-            best = (len(changes), -coverage), (NOTICES[i][0], gain, changes)
-    return best and best[1]
-
-
-def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Start and content of each group of neighbouring lines that mention licensing."""
-    start, block, begin = 0, [], 0
-    for line in [*text.split("\n"), ""]:
-        if re.search(MENTION, line):
-            begin = begin if block else start
-            block.append(line)
-        elif block:
-            yield begin, "\n".join(block)
-            block = []
-        start += len(line) + 1
+@lru_cache(maxsize=1)
+def _wordings() -> tuple[list[list[str]], dict[str, list[int]]]:
+    """The words of each wording, and the wordings that have a word."""
+    wordings, having = [text.split() for _, text in NOTICES], defaultdict(list)
+    for i, expected in enumerate(wordings):
+        for word in set(expected):
+            having[word].append(i)
+    return wordings, dict(having)
+
+
+def find_notices(text: str) -> list[tuple[int, int, str, float, list[str]]]:
+    """Start, end, license, size reduction and wording differences of each notice in the text."""
+    wordings, having = _wordings()
+    spans = [m.span() for m in NOTICE_WORD.finditer(text)]
+    found, places = [text[s:e] for s, e in spans], defaultdict(list)
+    for k, word in enumerate(found):
+        for i in having.get(word, ()):
+            places[i].append(k)
+    confirmed = []
+    for i, at in places.items():
+        expected = wordings[i]
+        needed, reach, k = math.ceil(MIN_COVERAGE * len(expected)), 2 * len(expected), 0
+        while k + needed <= len(at):
+            first, k = at[k], k + 1
+            if at[k + needed - 2] - first >= reach:
+                continue
+            coverage, changes, begin, end = differences(expected, found[first : first + reach])
+            if begin and coverage >= MIN_COVERAGE:
+                # Words before the notice took some of its reach.
+                first += begin
+                coverage, changes, begin, end = differences(expected, found[first : first + reach])
+            if coverage >= MIN_COVERAGE:
+                gain = reduction(" ".join(found[first + begin : first + end]), i)
+                if gain > 0:
+                    confirmed.append((len(changes), -coverage, -gain, first + begin, first + end, i, changes))
+                k = max(k, bisect_left(at, first + end))
+    chosen = []
+    for _, _, gain, begin, end, i, changes in sorted(confirmed):
+        if all(end <= b or e <= begin for b, e, *_ in chosen):
+            chosen.append((begin, end, NOTICES[i][0], -gain, changes))
+    return [(spans[b][0], spans[e - 1][1], *rest) for b, e, *rest in sorted(chosen)]
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -115,9 +139,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for start, block in candidate_blocks(text):
-                    if found := identify(block):
-                        rows.append((doc_id, start, start + len(block), *found))
+                rows += [(doc_id, *notice) for notice in find_notices(text)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "license", "reduction", "differences"])
 
     schema = "doc_id long, start long, end long, license string, reduction double, differences array<string>"
