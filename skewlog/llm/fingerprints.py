@@ -7,9 +7,9 @@ Whether a run is chosen depends on that run alone, so an edit changes only the
 anchors it touches and the rest keep matching, each with its position.  About two
 runs in three are chosen.
 
-A fingerprint keeps the ``SKETCH`` anchors with the smallest hashes, which
-makes its size independent of the text's; the likeness of two fingerprints
-estimates the share of anchors their texts have in common.
+A fingerprint keeps every anchor with its position, so that it shows each edit and
+each shared passage, however long the text is; the likeness of two texts is the
+share of distinct anchors that they have in common.
 
 Defined results: equal texts have equal fingerprints; a text shorter than a run
 has one anchor, the whole of it; null and empty texts have the empty fingerprint,
@@ -29,7 +29,6 @@ TOKEN = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]{{1,32}}"
 # Texts without a match of this have their words as tokens, which are faster to find.
 UNUSUAL = r"[\x{E00}-\x{10FFFF}]|[^\x20\x09-\x0D]{33}"
 RUN = 3
-SKETCH = 40
 NOT_CHOSEN = (1 << 63) - 1
 
 
@@ -52,31 +51,17 @@ def anchors(text: Column) -> Column:
     return bind(F.transform(tokens, lambda t: F.xxhash64(t)), choose)
 
 
-def sketch(chosen: Column) -> Column:
-    """The smallest hashes among a text's anchors."""
-    return F.slice(F.sort_array(F.array_remove(F.array_distinct(chosen), NOT_CHOSEN)), 1, SKETCH)
-
-
-def fingerprint(text: Column) -> Column:
-    """A struct of the text's ``hashes`` and ``written``, each hash with its first token position, in hexadecimal."""
-
-    def write(chosen: Column) -> Column:
-        one = lambda h: F.concat_ws("@", F.hex(h), F.hex(F.array_position(chosen, h) - 1))
-        smallest = sketch(chosen)
-        written = F.lower(F.array_join(F.transform(smallest, one), "."))
-        return F.struct(smallest.alias("hashes"), written.alias("written"))
-
-    return bind(anchors(text), write)
+def written(chosen: Column) -> Column:
+    """The fingerprint of a text's ``anchors``: each chosen one with its token position, in hexadecimal."""
+    one = lambda h, i: F.when(h != NOT_CHOSEN, F.concat_ws("@", F.hex(h), F.hex(i)))
+    return F.lower(F.array_join(F.transform(chosen, one), "."))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors: of the smallest hashes in either sketch, those in both."""
-
-    def estimate(union: Column) -> Column:
-        common = F.array_intersect(F.array_intersect(a, b), union)
-        return F.when(F.size(union) == 0, F.lit(1.0)).otherwise(F.size(common) / F.size(union))
-
-    return bind(F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH), estimate)
+    """Share of the distinct anchors of either text that both have."""
+    n_chosen = lambda hashes: F.size(F.array_remove(hashes, NOT_CHOSEN))
+    share = lambda n: F.when(n == 0, F.lit(1.0)).otherwise(n_chosen(F.array_intersect(a, b)) / n)
+    return bind(n_chosen(F.array_union(a, b)), share)
 
 
 def match_positions(a: Column, b: Column) -> Column:
@@ -106,27 +91,28 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     following = placed.select(F.pmod(F.col("place") + 1, F.lit(n_ids)).alias("place"), F.col("doc_id").alias("before"), "half")
     wanted = placed.select("place", F.col("doc_id").alias("key")).join(following, "place").drop("place")
     # Both joins below read this one shuffle of the texts.
-    printed = own.select("*", fingerprint(F.col("text")).alias("print")).repartition("key")
+    spread = own.repartition("key")
+    chosen = F.array_remove(F.array_distinct(anchors(F.col("text"))), NOT_CHOSEN)
     lent = (
-        printed.join(wanted, "key")
-        .select("before", F.struct(F.left("text", F.col("half")).alias("text"), "print.hashes").alias("next"))
+        spread.join(wanted, "key")
+        .select("before", F.struct(F.left("text", F.col("half")).alias("text"), chosen.alias("anchors")).alias("next"))
         .groupBy("before")
         .agg(F.min("next").alias("next"))
     )
     half = (F.length("text") / 2).cast("int")
-    edited = printed.join(lent, F.col("key") == F.col("before"), "left").select(
+    edited = spread.join(lent, F.col("key") == F.col("before"), "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
-        "print",
-        F.coalesce("next.hashes", F.array().cast("array<bigint>")).alias("next_hashes"),
+        anchors(F.col("text")).alias("anchors"),
+        F.coalesce("next.anchors", F.array().cast("array<bigint>")).alias("next_anchors"),
         F.concat(F.left("text", F.length("text") - half), F.left(F.coalesce("next.text", F.lit("")), half)).alias("edited"),
     )
-    return edited.select("*", fingerprint(F.col("edited")).alias("edited_print")).select(
+    return edited.select("*", anchors(F.col("edited")).alias("edited_anchors")).select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("print.written").alias("fingerprint"),
-        F.col("edited_print.written").alias("edited_fingerprint"),
-        likeness(F.col("print.hashes"), F.col("edited_print.hashes")).alias("near_edited"),
-        likeness(F.col("print.hashes"), F.col("next_hashes")).alias("near_next"),
+        written(F.col("anchors")).alias("fingerprint"),
+        written(F.col("edited_anchors")).alias("edited_fingerprint"),
+        likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
+        likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"),
     )
