@@ -13,19 +13,23 @@ from skewlog.llm import (
     line_dedup,
     mixture,
     near_duplicates,
+    personal_data,
     quality_rules,
     secrets,
+    token_alignment,
     toxicity,
     web_archive,
 )
 from skewlog.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# The two vocabularies whose tokens are aligned.
+ALIGNED_FILES = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 
 
-def read_rank_file(folder: str | None = None) -> bytes:
-    """The rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
+def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
+    """A tokenizer's file in ``folder``, by default the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -72,3 +76,12 @@ def group_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def scan_licenses(spark: SparkSession, table_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, table_dir, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    rank_file, model = (read_rank_file(name=name) for name in ALIGNED_FILES)
+    return token_alignment.report_alignment(read_table(spark, table_dir, "documents"), rank_file, model)
+
+
+def find_personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
+    return personal_data.report_personal_data(read_table(spark, table_dir, "documents"))
