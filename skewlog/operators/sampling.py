@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from math import floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewlog.functions.draws import hash52, uniform
@@ -132,8 +132,12 @@ def derive_tiers_by_fraction(lines: DataFrame, base_list: str, hot_fraction, col
 
 
 def filter_random(rows: DataFrame, probability, seed: int, keys: list[str], tag: str = "keep") -> DataFrame:
-    """Keep each row independently with ``probability``, decided by a hash of ``keys``."""
-    return rows.where(uniform(seed, tag, *[F.col(k) for k in keys]) < F.lit(float(probability)))
+    """Keep each row independently with ``probability``, decided by a hash of ``keys``.
+
+    ``probability`` is a number or a column with each row's own; a null one keeps nothing.
+    """
+    chance = probability if isinstance(probability, Column) else F.lit(float(probability))
+    return rows.where(uniform(seed, tag, *[F.col(k) for k in keys]) < chance)
 
 
 def number_rows(df: DataFrame, order_col: str, out: str = "row_id", buckets: int = 1024) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewlog.functions.calendar import DEFAULT_ZONE
-from skewlog.operators import approx, profile, traffic
+from skewlog.operators import approx, profile, pseudonymize, traffic
 from skewlog.operators.generate import gen_uniform as gen_uniform_rows
 from skewlog.operators.sampling import filter_random as filter_random_rows
 from skewlog.operators.sampling import sample_occurrences
@@ -209,6 +209,11 @@ def balance_log_by_domain(spark: SparkSession, table_dir: str, k: int = 100, see
     return traffic.balance_by_domain(log, k, seed, ["_file", "_row"]).select(*LOG_COLUMNS, "weight")
 
 
+def pseudonymize_access_log(spark: SparkSession, table_dir: str, secret: str = "42") -> DataFrame:
+    """The log with stand-ins for its addresses, domains and URLs, so that it can be shared."""
+    return pseudonymize.pseudonymize_access_log(_log(spark, table_dir), secret)
+
+
 APPROX_PROBABILITIES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 
 
