@@ -17,7 +17,7 @@ from math import floor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skewlog.functions.draws import hash52, uniform
+from skewlog.functions.draws import TWO_POW_52, hash52, uniform
 from skewlog.operators.ordering import hash_bucket, number_in_order, range_bucket, take_smallest
 from skewlog.sources.value_lists import eligible_lines, scan_value_list
 
@@ -192,3 +192,15 @@ def sample_occurrences(rows: DataFrame, k: int, seed: int, keys: list[str], tag:
     picked = take_smallest(keyed, ["_h", *keys], k, [hash_bucket(F.col("_h"))], out="_pos", base=0)
     return picked.drop("_h", "_pos")
 
+
+
+def draw_weighted(candidates: DataFrame, k: int, seed: int, key: str, weight: str) -> DataFrame:
+    """``min(k, n)`` rows without replacement, as if drawn one by one with chances in proportion to ``weight``.
+
+    Each row waits for a random time that is exponential in its weight, and the first
+    ``k`` are taken.  The times depend on the seed and the row's unique ``key`` alone.
+    """
+    wait = -F.log((hash52(seed, "weighted", F.col(key)) + 0.5) / F.lit(TWO_POW_52)) / F.col(weight)
+    keyed = candidates.withColumn("_wait", wait)
+    drawn = take_smallest(keyed, ["_wait", key], k, [F.floor(F.log2("_wait") * 16)], out="_pos")
+    return drawn.drop("_wait", "_pos")

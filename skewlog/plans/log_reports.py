@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewlog.functions.calendar import DEFAULT_ZONE
-from skewlog.operators import approx, profile, pseudonymize, traffic
+from skewlog.operators import approx, distributions, log_cleaning, profile, pseudonymize, traffic
 from skewlog.operators.generate import gen_uniform as gen_uniform_rows
+from skewlog.operators.sampling import draw_weighted, sample_occurrences
 from skewlog.operators.sampling import filter_random as filter_random_rows
-from skewlog.operators.sampling import sample_occurrences
 from skewlog.plans.settings import load_workload
 from skewlog.plans.sql_fragments import day_text, dotted, hour_text, uniform as uniform_sql
 from skewlog.plans.sql_fragments import hour_bucket as _hb
 from skewlog.schema import LOG_COLUMNS, TEXT_DEFAULTS
-from skewlog.session import scratch_dir
+from skewlog.session import materialize, scratch_dir
 from skewlog.functions.logtext import render_line
 from skewlog.sources.logfiles import log_lines, report_lines, write_single_file, write_text
 from skewlog.sources.tables import read_table, read_with_occurrence
@@ -214,6 +214,28 @@ def pseudonymize_access_log(spark: SparkSession, table_dir: str, secret: str = "
     return pseudonymize.pseudonymize_access_log(_log(spark, table_dir), secret)
 
 
+def clean_access_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The log without repeats and faults, written as a table."""
+    locations = encode_locations(read_table(spark, table_dir, "iplbs_lines"))
+    return materialize(log_cleaning.clean_access_log(_log(spark, table_dir), locations), "clean_access_log")
+
+
+def fit_time_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per configuration, the time segments and weights that best describe when requests came."""
+    return distributions.fit_time_segments(_log(spark, table_dir))
+
+
+def measure_skew(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per configuration and dimension, the exponent of the Zipf law that fits its values best."""
+    return distributions.measure_skew(_log(spark, table_dir))
+
+
+def draw_test_urls(spark: SparkSession, table_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
+    """Distinct URLs of the log for a load test, busy ones being likelier: ``url, n``."""
+    counts = _log(spark, table_dir).where("url != ''").groupBy("url").agg(F.count("*").alias("n"))
+    return draw_weighted(counts, k, seed, "url", "n")
+
+
 APPROX_PROBABILITIES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 
 
