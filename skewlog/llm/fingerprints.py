@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewlog.llm.text import bind, whole_text, words
-from skewlog.operators.ordering import number_globally
 
 UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
 TOKEN = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]{{1,32}}"
@@ -71,48 +70,17 @@ def match_positions(a: Column, b: Column) -> Column:
     return F.transform(shared, pair)
 
 
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text and an edited copy, to see how fingerprints respond to edits.
+def compare_texts(pairs: DataFrame, text: str, *others: str) -> DataFrame:
+    """Add ``fingerprint`` and, for each of the ``others``, ``fingerprint_<other>`` and the likeness ``near_<other>``.
 
-    The edited copy has its last half replaced by the beginning of the next
-    document in descending ``doc_id``; the last document is followed by the first.
-    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next``.  Rows that share an id are each compared with the
-    next smaller id; a row without id has no next document.
-
-    Only ids and lengths are sorted.  Texts move twice: once by id, and then as
-    much of each as the document before it needs.
+    All are text columns of one row; a null text counts as an empty one.
     """
-    no_id = F.lit(-(1 << 63))
-    own = docs.select("doc_id", F.coalesce("doc_id", no_id).alias("key"), whole_text("text").alias("text"))
-    ids = docs.where("doc_id is not null").groupBy("doc_id").agg((F.max(F.length("text")) / 2).cast("int").alias("half"))
-    placed = number_globally(ids, [F.desc("doc_id")], "place")
-    n_ids = max(placed.count(), 1)
-    following = placed.select(F.pmod(F.col("place") + 1, F.lit(n_ids)).alias("place"), F.col("doc_id").alias("before"), "half")
-    wanted = placed.select("place", F.col("doc_id").alias("key")).join(following, "place").drop("place")
-    # Both joins below read this one shuffle of the texts.
-    spread = own.repartition("key")
-    chosen = F.array_remove(F.array_distinct(anchors(F.col("text"))), NOT_CHOSEN)
-    lent = (
-        spread.join(wanted, "key")
-        .select("before", F.struct(F.left("text", F.col("half")).alias("text"), chosen.alias("anchors")).alias("next"))
-        .groupBy("before")
-        .agg(F.min("next").alias("next"))
-    )
-    half = (F.length("text") / 2).cast("int")
-    edited = spread.join(lent, F.col("key") == F.col("before"), "left").select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        anchors(F.col("text")).alias("anchors"),
-        F.coalesce("next.anchors", F.array().cast("array<bigint>")).alias("next_anchors"),
-        F.concat(F.left("text", F.length("text") - half), F.left(F.coalesce("next.text", F.lit("")), half)).alias("edited"),
-    )
-    return edited.select("*", anchors(F.col("edited")).alias("edited_anchors")).select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        written(F.col("anchors")).alias("fingerprint"),
-        written(F.col("edited_anchors")).alias("edited_fingerprint"),
-        likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
-        likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"),
-    )
+    kept = [c for c in pairs.columns if c not in (text, *others)]
+    # A projection of their own computes each text's anchors once.
+    chosen = pairs.select(*kept, *[anchors(whole_text(c)).alias(f"_{i}") for i, c in enumerate((text, *others))])
+    compared = [
+        column
+        for i, other in enumerate(others, 1)
+        for column in (written(F.col(f"_{i}")).alias(f"fingerprint_{other}"), likeness(F.col("_0"), F.col(f"_{i}")).alias(f"near_{other}"))
+    ]
+    return chosen.select(*kept, written(F.col("_0")).alias("fingerprint"), *compared)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skewlog.llm import (
     byte_bpe,
-    fingerprints,
     licenses,
     line_dedup,
     mixture,
@@ -33,10 +32,6 @@ def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def fingerprint_documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    return fingerprints.compare_with_edits(read_table(spark, table_dir, "documents"))
-
-
 def mix_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return mixture.mix_sources(read_table(spark, table_dir, "documents"))
 
