@@ -19,8 +19,8 @@ The first holder of a unit keeps it, so no wording disappears from the corpus.
 
 Defined results: null, empty and one-line texts are handled like others; a later
 exact copy loses all its lines and keeps an empty text; short shared lines such
-as headings stay; rows that share an id are treated as one document's versions
-and are never compared with each other.
+as headings stay; rows that share an id are one document's versions, each with its
+own blocks, and are never compared with each other.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewlog.llm.text import whole_text
@@ -147,66 +147,74 @@ def copied_places(later: list[int], earlier: list[int], n_words: list[int], min_
 def _split(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
             keys, n_words, start, end, line = units(text)
             places = np.arange(len(keys))
             alone = (np.array(keys, np.int64), places, places, np.array(n_words, np.int64))
             spans = [np.concatenate(both) for both in zip(alone, runs(keys, n_words, min_words))]
-            rows.append((doc_id, len(text), start, end, line, *spans))
-        yield pd.DataFrame(rows, columns=["doc_id", "size", "start", "end", "line", "h", "first", "last", "n"])
+            rows.append((doc_id, version, len(text), start, end, line, *spans))
+        yield pd.DataFrame(rows, columns=["doc_id", "version", "size", "start", "end", "line", "h", "first", "last", "n"])
 
 
 def _compare(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     """Copied places by holder, and with null places the documents still to be aligned."""
     for batch in batches:
         rows = []
-        for doc_id, shared in zip(batch["doc_id"], batch["shared"]):
+        for doc_id, version, shared in zip(batch["doc_id"], batch["version"], batch["shared"]):
             shared = sorted((s["first"], s["last"], s["n"], s["holder"]) for s in shared)
             copied, covered = defaultdict(set), set()
             for first, last, n, holder in shared:
                 if n >= min_words:
                     copied[holder].update(range(first, last + 1))
                     covered.update(range(first, last + 1))
-            rows += [(doc_id, holder, sorted(places)) for holder, places in sorted(copied.items())]
+            rows += [(doc_id, version, holder, sorted(places)) for holder, places in sorted(copied.items())]
             alone, partners = [s for s in shared if s[0] == s[1]], set()
             for start, end in blocks([s[0] for s in alone], [s[2] for s in alone], min_words):
                 if any(s[0] not in covered for s in alone[start : end + 1]):
                     partners |= {s[3] for s in alone[start : end + 1]}
-            rows += [(doc_id, holder, None) for holder in sorted(partners)]
-        yield pd.DataFrame(rows, columns=["later", "earlier", "copied"]).astype({"later": "int64", "earlier": "int64"})
+            rows += [(doc_id, version, holder, None) for holder in sorted(partners)]
+        yield pd.DataFrame(rows, columns=["later", "version", "earlier", "copied"]).astype(dict.fromkeys(["later", "version", "earlier"], "int64"))
+
+
+def text_version(text: Column | str) -> Column:
+    """A hash that tells apart the texts of rows that share an id; equal rows have equal versions."""
+    return F.xxhash64(whole_text(text))
 
 
 def find_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, blocks, sources``: first character and end of each copied block, and whose text they are."""
-    texts = docs.where("doc_id is not null").select("doc_id", whole_text("text").alias("text")).dropDuplicates(["doc_id"])
+    """``doc_id, version, blocks, sources``: first character and end of each copied block, and whose text they are.
+
+    ``version`` tells texts of one id apart, see ``text_version``.
+    """
+    texts = docs.where("doc_id is not null").select("doc_id", text_version("text").alias("version"), whole_text("text").alias("text"))
     arrays = "start array<int>, end array<int>, line array<int>, h array<long>, first array<int>, last array<int>, n array<int>"
-    lined = texts.mapInPandas(lambda batches: _split(batches, min_words), f"doc_id long, size int, {arrays}")
+    lined = texts.mapInPandas(lambda batches: _split(batches, min_words), f"doc_id long, version long, size int, {arrays}")
     lined = materialize(lined, "lines")
-    each = lined.select("doc_id", F.inline(F.arrays_zip("h", "first", "last", "n")))
+    each = lined.select("doc_id", "version", F.inline(F.arrays_zip("h", "first", "last", "n")))
     holders = each.groupBy("h").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest")
     # Read from a table, they let a very common line be spread over many tasks in the join.
     holders = materialize(holders, "line_holders")
     shared = (
         each.join(holders, "h")
         .where("doc_id > holder")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last", "n", "holder")).alias("shared"))
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set(F.struct("first", "last", "n", "holder")).alias("shared"))
     )
-    compared = shared.mapInPandas(lambda batches: _compare(batches, min_words), "later long, earlier long, copied array<int>")
+    compared = shared.mapInPandas(lambda batches: _compare(batches, min_words), "later long, version long, earlier long, copied array<int>")
     compared = materialize(compared, "line_partners")
     alone = lambda name: F.slice(name, F.lit(1), F.size("start"))
-    as_pair = lambda name: lined.select(F.col("doc_id").alias(name), alone("h").alias(f"{name}_lines"), alone("n").alias(f"{name}_n"))
+    as_pair = lambda name, *kept: lined.select(F.col("doc_id").alias(name), *kept, alone("h").alias(f"{name}_lines"), alone("n").alias(f"{name}_n"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sides = zip(batch["later_lines"], batch["earlier_lines"], batch["later_n"])
             found = [copied_places(a.tolist(), b.tolist(), n.tolist(), min_words) for a, b, n in sides]
-            yield pd.DataFrame({"later": batch["later"], "earlier": batch["earlier"], "copied": found})
+            yield pd.DataFrame({"later": batch["later"], "version": batch["version"], "earlier": batch["earlier"], "copied": found})
 
-    pairs = compared.where("copied is null").select("later", "earlier")
-    aligned = pairs.join(as_pair("earlier").drop("earlier_n"), "earlier").join(as_pair("later"), "later")
-    aligned = aligned.mapInPandas(align, "later long, earlier long, copied array<int>")
-    copied = compared.where("copied is not null").unionByName(aligned).groupBy("later").agg(
+    pairs = compared.where("copied is null").select("later", "version", "earlier")
+    aligned = pairs.join(as_pair("earlier").drop("earlier_n"), "earlier").join(as_pair("later", "version"), ["later", "version"])
+    aligned = aligned.mapInPandas(align, "later long, version long, earlier long, copied array<int>")
+    copied = compared.where("copied is not null").unionByName(aligned).groupBy("later", "version").agg(
         F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied"), F.sort_array(F.collect_set("earlier")).alias("sources")
     )
 
@@ -225,29 +233,32 @@ def find_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
                         begin, stop = (begin - 1, stop) if begin else (0, min(stop + 1, size))
                     spans.append({"first": begin, "end": stop})
                 found.append(spans)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "blocks": found, "sources": batch["sources"]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "version": batch["version"], "blocks": found, "sources": batch["sources"]})
 
-    located = copied.join(lined, copied["later"] == lined["doc_id"]).select(
-        "doc_id", "copied", "sources", "size", "start", "end", "line", alone("n").alias("n")
+    located = copied.withColumnRenamed("later", "doc_id").join(lined, ["doc_id", "version"]).select(
+        "doc_id", "version", "copied", "sources", "size", "start", "end", "line", alone("n").alias("n")
     )
-    schema = "doc_id long, blocks array<struct<first:int,end:int>>, sources array<long>"
-    return located.mapInPandas(cut, schema).where(F.size("blocks") > 0)
+    schema = "doc_id long, version long, blocks array<struct<first:int,end:int>>, sources array<long>"
+    # Equal rows were located each.
+    return located.mapInPandas(cut, schema).where(F.size("blocks") > 0).dropDuplicates(["doc_id", "version"])
 
 
 def remove_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with copied blocks cut from ``text``, plus ``removed_blocks`` and ``copied_from``, null if untouched.
 
-    Blocks are given by their first character, from 0, and their end, exclusive.
+    Blocks are given by their first character, from 0, and their end, exclusive.  Columns
+    of ``docs`` with these two names are replaced.
     """
     found = find_copied_blocks(docs, min_words).select(
-        F.col("doc_id").alias("_id"), F.col("blocks").alias("removed_blocks"), F.col("sources").alias("copied_from")
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("blocks").alias("removed_blocks"), F.col("sources").alias("copied_from")
     )
     found = materialize(found, "copied_blocks")
+    docs = docs.drop("removed_blocks", "copied_from")
     removed, whole = found["removed_blocks"], docs["text"]
     # What stands before each block, and after the last one.
     begins = F.concat(F.array(F.lit(0)), removed["end"])
     ends = F.concat(removed["first"], F.array(F.length(whole)))
     rest = F.array_join(F.zip_with(begins, ends, lambda b, e: F.substring(whole, b + 1, e - b)), "")
     text = F.when(removed.isNull(), whole).otherwise(rest).alias("text")
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
+    joined = docs.join(found, (docs["doc_id"] == found["_id"]) & (text_version(whole) == found["_version"]), "left")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns], removed, found["copied_from"])
