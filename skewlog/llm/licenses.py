@@ -1,14 +1,16 @@
 """Find license notices by conditional compression.
 
-Wherever a text has most words of a known wording close together, these words are
-compared with the wording one by one.  The place is then compressed alone and with
-the wording as a raw zstandard dictionary; a wording that predicts the place makes
-the second result smaller.  Among wordings that overlap, the one with the fewest
-differences is reported together with these differences.
+Wherever a text has most words of a known wording close together, the place is
+compressed alone and with the wording as a raw zstandard dictionary.  Wordings are
+ranked by the bytes that they save: the longest one that the place repeats comes
+first.  A winner is confirmed by comparing its words with the place one by one.  A
+different name, version or condition, such as "Affero", "4.0" or "BY-ND", is another
+license, so the wording is dropped however much it saves; other differences are
+reported with the notice.
 
 Defined results: null and empty texts have no notices; a place that matches no
 wording closely is not reported; every occurrence of a notice is reported, wrapped
-lines and comment signs included.
+lines and comment signs included.  Case and punctuation around words don't matter.
 """
 
 from __future__ import annotations
@@ -23,15 +25,19 @@ from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-MENTION = r"(?i)licen[cs]e|copyright|warranty|redistribut|permission\W+is\W+hereby|public\W+domain"
 MIN_COVERAGE = 0.8
 # Words with a letter or digit; comment signs at the start of lines are none.
 NOTICE_WORD = re.compile(r"\S*\w\S*")
 
+# Words that tell one license from another, besides those with a digit.
+DECISIVE = set(
+    "mit isc bsd apache mozilla eclipse gnu affero lesser library general cc by by-sa by-nc by-nd by-nc-sa by-nc-nd "
+    "sharealike noncommercial noderivatives noderivs attribution later newer only".split()
+)
+
 # Common wordings of license notices, by SPDX identifier.
-NOTICES = [
+WORDINGS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -39,9 +45,21 @@ NOTICES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction",
     ),
+    ("MIT", "Distributed under the terms of the MIT license."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-or-later", "This work is licensed under the GNU General Public License, version 2 or later."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-or-later", "This work is licensed under the GNU General Public License, version 3 or later."),
+    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
+    ("AGPL-3.0-only", "Licensed under the GNU Affero General Public License, version 3."),
+    (
+        "GPL-2.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or any later version.",
+    ),
     (
         "GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -53,9 +71,19 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is released into the public domain under CC0 1.0."),
 ]
+TAGS = [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in WORDINGS)]
+NOTICES = WORDINGS + TAGS
+
+
+def plain_word(word: str) -> str:
+    """A word as it is compared: in lower case, without punctuation around it."""
+    return word.lower().strip(".,;:!?()[]{}<>\"'`*/#")
 
 
 @lru_cache(maxsize=1)
@@ -68,11 +96,17 @@ def _compressors():
     return plain, primed
 
 
-def reduction(place: str, i: int) -> float:
-    """Share of the compressed size of ``place`` that wording ``i`` saves."""
+def reduction(place: str, i: int) -> tuple[int, float]:
+    """Bytes of the compressed size of ``place`` that wording ``i`` saves, and their share."""
     plain, primed = _compressors()
     data = place.encode()
-    return 1 - len(primed[i].compress(data)) / len(plain.compress(data))
+    size = len(plain.compress(data))
+    saved = size - len(primed[i].compress(data))
+    return saved, saved / size
+
+
+def is_decisive(word: str) -> bool:
+    return word in DECISIVE or any(c.isdigit() for c in word)
 
 
 def differences(expected: list[str], found: list[str]) -> tuple[float, list[str], int, int]:
@@ -92,7 +126,7 @@ def differences(expected: list[str], found: list[str]) -> tuple[float, list[str]
 @lru_cache(maxsize=1)
 def _wordings() -> tuple[list[list[str]], dict[str, list[int]]]:
     """The words of each wording, and the wordings that have a word."""
-    wordings, having = [text.split() for _, text in NOTICES], defaultdict(list)
+    wordings, having = [[plain_word(w) for w in text.split()] for _, text in NOTICES], defaultdict(list)
     for i, expected in enumerate(wordings):
         for word in set(expected):
             having[word].append(i)
@@ -103,11 +137,11 @@ def find_notices(text: str) -> list[tuple[int, int, str, float, list[str]]]:
     """Start, end, license, size reduction and wording differences of each notice in the text."""
     wordings, having = _wordings()
     spans = [m.span() for m in NOTICE_WORD.finditer(text)]
-    found, places = [text[s:e] for s, e in spans], defaultdict(list)
+    found, places = [plain_word(text[s:e]) for s, e in spans], defaultdict(list)
     for k, word in enumerate(found):
         for i in having.get(word, ()):
             places[i].append(k)
-    confirmed = []
+    candidates = []
     for i, at in places.items():
         expected = wordings[i]
         needed, reach, k = math.ceil(MIN_COVERAGE * len(expected)), 2 * len(expected), 0
@@ -121,14 +155,15 @@ def find_notices(text: str) -> list[tuple[int, int, str, float, list[str]]]:
                 first += begin
                 coverage, changes, begin, end = differences(expected, found[first : first + reach])
             if coverage >= MIN_COVERAGE:
-                gain = reduction(" ".join(found[first + begin : first + end]), i)
-                if gain > 0:
-                    confirmed.append((len(changes), -coverage, -gain, first + begin, first + end, i, changes))
+                saved, share = reduction(text[spans[first + begin][0] : spans[first + end - 1][1]], i)
+                if saved > 0:
+                    candidates.append((-saved, len(changes), -coverage, first + begin, first + end, i, share, changes))
                 k = max(k, bisect_left(at, first + end))
     chosen = []
-    for _, _, gain, begin, end, i, changes in sorted(confirmed):
-        if all(end <= b or e <= begin for b, e, *_ in chosen):
-            chosen.append((begin, end, NOTICES[i][0], -gain, changes))
+    for _, _, _, begin, end, i, share, changes in sorted(candidates):
+        other_license = any(is_decisive(word) for change in changes for word in change.split())
+        if not other_license and all(end <= b or e <= begin for b, e, *_ in chosen):
+            chosen.append((begin, end, NOTICES[i][0], share, changes))
     return [(spans[b][0], spans[e - 1][1], *rest) for b, e, *rest in sorted(chosen)]
 
 
@@ -143,4 +178,4 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "license", "reduction", "differences"])
 
     schema = "doc_id long, start long, end long, license string, reduction double, differences array<string>"
-    return docs.select("doc_id", "text").where(F.col("text").rlike(MENTION)).mapInPandas(run, schema)
+    return docs.select("doc_id", "text").where("text != ''").mapInPandas(run, schema)
