@@ -1,96 +1,107 @@
-"""Estimate generator settings that would reproduce an observed log.
-
-* Hot shares: per (config, dimension) the value frequencies are split into a
-  frequent and a rare cluster by a few rounds of two-means on log(count).
-  Each round is one aggregate over the per-value counts and a broadcast of
-  the small table of centres.  The hot share is the frequent cluster's share
-  of rows and its size the hot list size.
-* Time segments: hourly counts get a rate level (log2 of the count, rounded);
-  runs of equal level form segments, whose bounds become breakpoints and whose
-  row shares become weights.
-
-The result uses the names of stored settings, one row per (config, name).
+"""Estimate the settings and value lists that would reproduce an observed log.
+
+* Tiers: per configuration and dimension, the values split into a frequent and a rare
+  cluster by a few rounds of two-means on the logarithm of their counts.  The clusters
+  become the hot and the cold list, and the hot one's share of rows the hot share.
+* Time segments: see ``fit_time_segments``.
+
+The result has the form of the tables that the generator loads: settings under their
+stored names, and list lines.  ``as_tables`` turns it into these tables.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skewlog.operators.profile import HOUR_MS, dimension_values
+from skewlog.functions.ipv4 import long_to_ip
+from skewlog.operators.distributions import fit_time_segments
+from skewlog.schema import DIMENSIONS
+from skewlog.session import materialize
 
-SETTING_PREFIX = {"src_ip": "source_address_iplbs", "dst_ip": "destination_address_iplbs", "domain": "domain", "url": "url"}
+ROUNDS = 6
 
 
-def hot_tiers(log: DataFrame, rounds: int = 6) -> DataFrame:
-    """Per (config_id, dimension): ``hot_values``, ``hot_rows``, ``rows`` from two-means on log counts."""
-    counts = (
-        dimension_values(log).groupBy("config_id", "dimension", "value").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("_x", F.log2(F.col("n").cast("double")))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    centres = counts.groupBy("config_id", "dimension").agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+def _lines(log: DataFrame) -> DataFrame:
+    """``config_id, dimension, value, place``: one row per log row and dimension with a usable value.
+
+    An address is written as in location lines, where a space separates the parts, so
+    places lose theirs.  Malformed and unset values can't stand in a list.
+    """
+    word = lambda c: F.replace(F.coalesce(F.col(c), F.lit("")), F.lit(" "), F.lit("_"))
+    place = F.when(F.col("src_province") != "", F.concat(F.lit(" "), word("src_province"), F.lit(" "), word("src_city"))).otherwise("")
+    address = lambda c: F.when(F.col(c) > 0, long_to_ip(c))
+    values = {"src": address("src_ip"), "dst": address("dst_ip"), "domain": F.col("domain"), "url": F.col("url")}
+    entries = [F.struct(F.lit(d).alias("dimension"), v.alias("value"), (place if d == "src" else F.lit("")).alias("place")) for d, v in values.items()]
+    return log.select("config_id", F.inline(F.array(*entries))).where("value != ''")
+
+
+def value_tiers(log: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """``config_id, dimension, line, n, hot``: every value as a list line, its rows, and whether it is frequent."""
+    counts = _lines(log).groupBy("config_id", "dimension", "value").agg(F.count("*").alias("n"), F.mode("place", True).alias("place"))
+    level = F.log2(F.col("n").cast("double")).alias("level")
+    counts = materialize(counts.select("config_id", "dimension", F.concat("value", "place").alias("line"), "n", level), "value_counts")
+    keys = ["config_id", "dimension"]
+    # One row per configuration and dimension, which Spark broadcasts by its size.
+    centres = counts.groupBy(*keys).agg(F.min("level").alias("low"), F.max("level").alias("high"))
+    hot = (F.col("high") > F.col("low")) & (F.col("high") - F.col("level") < F.col("level") - F.col("low"))
     for _ in range(rounds):
-        assigned = counts.join(F.broadcast(centres), ["config_id", "dimension"]).withColumn(
-            "_hot", F.abs(F.col("_x") - F.col("_hi")) < F.abs(F.col("_x") - F.col("_lo"))
-        )
-        centres = assigned.groupBy("config_id", "dimension").agg(
-            F.coalesce(F.avg(F.when(~F.col("_hot"), F.col("_x"))), F.min("_lo")).alias("_lo"),
-            F.coalesce(F.avg(F.when(F.col("_hot"), F.col("_x"))), F.max("_hi")).alias("_hi"),
-        )
-        centres = centres.persist(StorageLevel.MEMORY_AND_DISK)
-    final = counts.join(F.broadcast(centres), ["config_id", "dimension"]).withColumn(
-        "_hot", (F.col("_hi") > F.col("_lo")) & (F.abs(F.col("_x") - F.col("_hi")) < F.abs(F.col("_x") - F.col("_lo")))
-    )
-    return final.groupBy("config_id", "dimension").agg(
-        F.count(F.when(F.col("_hot"), 1)).alias("hot_values"),
-        F.coalesce(F.sum(F.when(F.col("_hot"), F.col("n"))), F.lit(0)).cast("long").alias("hot_rows"),
-        F.sum("n").cast("long").alias("rows"),
-    )
+        mean = lambda side, old: F.coalesce(F.avg(F.when(side, F.col("level"))), F.max(old)).alias(old)
+        centres = materialize(counts.join(centres, keys).groupBy(*keys).agg(mean(~hot, "low"), mean(hot, "high")), "tier_centres")
+    return counts.join(centres, keys).select(*keys, "line", "n", hot.alias("hot"))
 
 
-def time_segments(log: DataFrame) -> DataFrame:
-    """Per config: segments of hours with the same rate level: ``config_id, seg_start, seg_end, n``."""
-    hours = (
-        log.where(F.col("ts_ms") > 0).groupBy("config_id", F.floor(F.col("ts_ms") / HOUR_MS).alias("h"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi"))
-        .withColumn("level", F.round(F.log2(F.col("n").cast("double"))))
-    )
-    w = Window.partitionBy("config_id").orderBy("h")
-    starts = hours.withColumn(
-        "_new", (F.lag("level").over(w).isNull() | (F.lag("level").over(w) != F.col("level")) | (F.lag("h").over(w) != F.col("h") - 1)).cast("int")
-    ).withColumn("_seg", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("config_id", "_seg").agg(
-        F.min("lo").alias("seg_start"), F.max("hi").alias("seg_end"), F.sum("n").cast("long").alias("n")
-    )
+def _decimal(number: Column, digits: int) -> Column:
+    return number.cast(f"decimal(20,{digits})").cast("string")
 
 
 def fit_workload_from_log(log: DataFrame) -> DataFrame:
-    """Estimated settings per configuration: ``config_id, name, value``."""
-    tiers = hot_tiers(log)
-    mapping = F.create_map(*[x for k, v in SETTING_PREFIX.items() for x in (F.lit(k), F.lit(v))])
-    prefix = mapping[F.col("dimension")]
-    shares = tiers.select(
-        "config_id", F.inline(F.array(
-            F.struct(F.concat(prefix, F.lit(".factor")).alias("name"), F.format_number(F.col("hot_rows") / F.col("rows"), 4).alias("value")),
-            F.struct(F.concat(F.lit("input."), prefix, F.lit("_h.file.extract.count")).alias("name"), F.col("hot_values").cast("string").alias("value")),
-        ))
-    )
-    segments = time_segments(log)
-    seg_w = Window.partitionBy("config_id").orderBy("seg_start")
-    seg_tot = Window.partitionBy("config_id")
-    ordered = segments.withColumn("_i", F.row_number().over(seg_w)).withColumn("_share", F.col("n") / F.sum("n").over(seg_tot))
-    time_rows = ordered.groupBy("config_id").agg(
-        F.array_sort(F.collect_list(F.struct("_i", "seg_start", "seg_end", "_share"))).alias("segs")
+    """``config_id, table, name, value``: settings and list lines per configuration.
+
+    ``table`` is the table that a row belongs to, and ``name`` the setting or the list.
+    A hot share has as few digits as leave room for the whole hot list, since the
+    generator sizes its pools by the share's denominator.
+    """
+    tiers = materialize(value_tiers(log), "value_tiers")
+    dimensions = F.create_map(*[F.lit(x) for pair in DIMENSIONS.items() for x in pair])
+    prefix = F.element_at(dimensions, F.col("dimension"))
+    list_name = lambda tier: F.concat(F.lit("config"), F.col("config_id").cast("string"), F.lit("_"), prefix, tier)
+    table = F.when(F.col("dimension").isin("src", "dst"), "iplbs_lines").otherwise("host_lines")
+    tier = F.when(F.col("hot"), "_h").otherwise("_l")
+    lists = tiers.select("config_id", table.alias("table"), list_name(tier).alias("name"), F.col("line").alias("value"))
+
+    in_hot = lambda c: F.sum(F.when(F.col("hot"), c).otherwise(0))
+    sizes = tiers.groupBy("config_id", "dimension").agg(in_hot(F.col("n")).alias("hot_rows"), in_hot(F.lit(1)).alias("hot_values"), F.sum("n").alias("rows"))
+    room = F.pow(F.lit(10.0), F.least(F.greatest(F.floor(F.log10(F.col("rows") / F.greatest("hot_values", F.lit(1)))), F.lit(1)), F.lit(4)))
+    share = _decimal(F.round(F.col("hot_rows") / F.col("rows") * room) / room, 4)
+    setting = lambda name, value: F.struct(name.alias("name"), value.alias("value"))
+    shares = sizes.select(
+        "config_id",
+        F.inline(F.array(
+            setting(F.concat(prefix, F.lit(".factor")), share),
+            *[setting(F.concat(F.lit("input."), prefix, F.lit(f"{t}.file")), list_name(F.lit(t))) for t in ("_h", "_l")],
+        )),
     )
-    points = F.concat_ws(",", F.transform("segs", lambda s: s["seg_start"].cast("string")), F.element_at("segs", -1)["seg_end"].cast("string"))
-    weights = F.concat_ws(",", F.transform("segs", lambda s: F.format_number(s["_share"], 4)))
-    time_settings = time_rows.select(
-        "config_id", F.inline(F.array(
-            F.struct(F.lit("discontinuity.point").alias("name"), points.alias("value")),
-            F.struct(F.lit("distribution").alias("name"), weights.alias("value")),
-        ))
+
+    segments = F.array_sort(F.collect_list(F.struct("segment", "start_ms", "end_ms", "weight")))
+    times = fit_time_segments(log).groupBy("config_id").agg(segments.alias("s"), F.sum("n").alias("n"))
+    points = F.concat(F.transform("s", lambda s: s["start_ms"]), F.array(F.element_at("s", -1)["end_ms"]))
+    timed = times.select(
+        "config_id",
+        F.inline(F.array(
+            setting(F.lit("count"), F.col("n").cast("string")),
+            setting(F.lit("discontinuity.point"), F.concat_ws(",", points.cast("array<string>"))),
+            setting(F.lit("distribution"), F.concat_ws(",", F.transform("s", lambda s: _decimal(s["weight"], 8)))),
+        )),
     )
-    counts = log.groupBy("config_id").agg(F.lit("count").alias("name"), F.count("*").cast("string").alias("value"))
-    return counts.unionByName(time_settings).unionByName(shares)
+    settings = shares.unionByName(timed).select("config_id", F.lit("workload_settings").alias("table"), "name", "value")
+    return settings.unionByName(lists)
+
+
+def as_tables(fitted: DataFrame) -> dict[str, DataFrame]:
+    """The generator's tables from ``fit_workload_from_log``; the workloads are named ``config<id>``."""
+    numbered = materialize(fitted.withColumn("id", F.monotonically_increasing_id()), "fitted_workloads")
+    lines = lambda table: numbered.where(F.col("table") == table).select(F.col("id").alias("line_id"), F.col("name").alias("list_name"), F.col("value").alias("line"))
+    workload = F.concat(F.lit("config"), F.col("config_id").cast("string")).alias("workload")
+    settings = numbered.where("table = 'workload_settings'").select(F.col("id").alias("setting_id"), workload, "name", "value")
+    return {"workload_settings": settings, "host_lines": lines("host_lines"), "iplbs_lines": lines("iplbs_lines")}
