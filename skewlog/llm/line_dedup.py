@@ -40,6 +40,8 @@ from skewlog.llm.text import whole_text
 from skewlog.session import materialize
 
 MIN_WORDS = 30
+# Texts whose units a task holds at once, in characters.
+BATCH_CHARACTERS = 1_000_000
 SENTENCE_END = re.compile(r"""[.!?\u2026]["')\]\u201d\u2019\u00bb]*[\x20\x09-\x0D]+|[\u3002\uff01\uff1f]["\u201d\u2019\u300d\u300f]*[\x20\x09-\x0D]*""")
 # An odd number and its inverse modulo 2**64, for hashes of runs.
 BASE = 0x9E3779B97F4A7C15
@@ -145,15 +147,20 @@ def copied_places(later: list[int], earlier: list[int], n_words: list[int], min_
 
 
 def _split(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    columns = ["doc_id", "version", "size", "start", "end", "line", "h", "first", "last", "n"]
     for batch in batches:
-        rows = []
+        rows, held = [], 0
         for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
-            keys, n_words, start, end, line = units(text)
+            keys, n_words, *spots = units(text)
             places = np.arange(len(keys))
             alone = (np.array(keys, np.int64), places, places, np.array(n_words, np.int64))
             spans = [np.concatenate(both) for both in zip(alone, runs(keys, n_words, min_words))]
-            rows.append((doc_id, version, len(text), start, end, line, *spans))
-        yield pd.DataFrame(rows, columns=["doc_id", "version", "size", "start", "end", "line", "h", "first", "last", "n"])
+            rows.append((doc_id, version, len(text), *(np.array(spot, np.int32) for spot in spots), *spans))
+            held += len(text)
+            if held >= BATCH_CHARACTERS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def _compare(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
