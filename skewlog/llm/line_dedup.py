@@ -195,7 +195,8 @@ def find_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     """
     texts = docs.where("doc_id is not null").select("doc_id", text_version("text").alias("version"), whole_text("text").alias("text"))
     arrays = "start array<int>, end array<int>, line array<int>, h array<long>, first array<int>, last array<int>, n array<int>"
-    lined = texts.mapInPandas(lambda batches: _split(batches, min_words), f"doc_id long, version long, size int, {arrays}")
+    # Dealt out evenly, however the table's files are packed into tasks.
+    lined = texts.repartition("doc_id", "version").mapInPandas(lambda batches: _split(batches, min_words), f"doc_id long, version long, size int, {arrays}")
     lined = materialize(lined, "lines")
     each = lined.select("doc_id", "version", F.inline(F.arrays_zip("h", "first", "last", "n")))
     holders = each.groupBy("h").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest")
