@@ -1,18 +1,14 @@
 """Remove passages that later documents share with earlier ones, sentence by sentence.
 
 1. Lines are cut at sentence ends into units, which are hashed by their words.
-   Every shortest run of neighbouring units with ``MIN_WORDS`` words or more is
-   hashed too.  For each hash found in several documents, the one with the
-   smallest id is its first holder.
-2. A run that an earlier document holds is a copy, however often and in whatever
-   order either document has it.
-3. Passages with changes in between hold no such run.  Neighbouring shared units
-   with ``MIN_WORDS`` words in all name the earlier documents to compare with, at
-   most one for each unit, unless copied runs cover them already.
-4. Each such pair is aligned by patience diff: units that occur once in both
+   For each hash found in several documents, the one with the smallest id is its
+   first holder.
+2. A document is compared with the first holders of its shared units wherever
+   neighbouring shared units have ``MIN_WORDS`` words or more.
+3. Each such pair is aligned by patience diff: units that occur once in both
    documents anchor the alignment, which then grows around and between them.
-   What is left is aligned again until no further block is found.
-5. Copied units that form a block of ``MIN_WORDS`` words or more in the later
+   Passages that are left because they moved or repeat are aligned by themselves.
+4. Aligned units that form a block of ``MIN_WORDS`` words or more in the later
    document are deleted there, with the blank lines inside the block.
 
 The first holder of a unit keeps it, so no wording disappears from the corpus.
@@ -40,12 +36,10 @@ from skewlog.llm.text import whole_text
 from skewlog.session import materialize
 
 MIN_WORDS = 30
-# Texts whose units a task holds at once, in characters.
+# What a task gathers before it hands rows on: texts by their characters, pairs by their shared units.
 BATCH_CHARACTERS = 1_000_000
+BATCH_UNITS = 1_000_000
 SENTENCE_END = re.compile(r"""[.!?\u2026]["')\]\u201d\u2019\u00bb]*[\x20\x09-\x0D]+|[\u3002\uff01\uff1f]["\u201d\u2019\u300d\u300f]*[\x20\x09-\x0D]*""")
-# An odd number and its inverse modulo 2**64, for hashes of runs.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def units(text: str) -> tuple[list[int], ...]:
@@ -63,26 +57,6 @@ def units(text: str) -> tuple[list[int], ...]:
     return tuple(map(list, zip(*found))) if found else ([], [], [], [], [])
 
 
-def runs(keys: list[int], n_words: list[int], min_words: int) -> tuple[np.ndarray, ...]:
-    """Hash, first, last and words of the shortest runs of ``min_words`` words from each unit on and up to each unit."""
-    size = len(keys)
-    total = np.concatenate([[0], np.cumsum(n_words, dtype=np.int64)])
-    ends = np.searchsorted(total, total[:-1] + min_words) - 1
-    starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    places = np.arange(size)
-    onward = (ends < size) & (ends > places)
-    upward = (starts >= 0) & (starts < places) & (ends[starts] != places)
-    first = np.concatenate([places[onward], starts[upward]])
-    last = np.concatenate([ends[onward], places[upward]])
-    factors = np.ones((2, size + 1), np.uint64)
-    factors[:, 1:] = np.array([[BASE], [INVERSE]], np.uint64)
-    powers, inverses = np.cumprod(factors, axis=1)
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(np.array(keys, np.int64).view(np.uint64) * powers[:-1], out=sums[1:])
-    hashes = (sums[last + 1] - sums[first]) * inverses[first]
-    return hashes.view(np.int64), first, last, total[last + 1] - total[first]
-
-
 def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Pairs of positions at which ``a`` and ``b`` agree, rising in both."""
     matched, todo = [], [(0, len(a), 0, len(b))]
@@ -131,31 +105,41 @@ def blocks(places: list[int], n_words: list[int], min_words: int) -> list[tuple[
     return found
 
 
-def copied_places(later: list[int], earlier: list[int], n_words: list[int], min_words: int) -> list[int]:
-    """Places of ``later`` aligned with ``earlier``, moved passages included."""
+def copied_places(later: list[int], earlier: list[int], n_words: list[int], min_words: int, places: list[int] | None = None) -> list[int]:
+    """Places of ``later`` aligned with ``earlier``, moved and repeated passages included.
+
+    ``places`` tells where the units of ``later`` stand in their document, by default one after another.
+    """
+    places = places or list(range(len(later)))
     copied = {i for i, _ in patience_align(later, earlier)}
-    held = set(earlier)
-    while True:
-        left = [i for i, x in enumerate(later) if i not in copied and x in held]
-        if sum(n_words[i] for i in left) < min_words:
-            return sorted(copied)
-        again = [left[i] for i, _ in patience_align([later[i] for i in left], earlier)]
-        found = blocks(again, [n_words[i] for i in again], min_words)
-        if not found:
-            return sorted(copied)
-        copied.update(i for start, end in found for i in again[start : end + 1])
-
-
-def _split(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
-    columns = ["doc_id", "version", "size", "start", "end", "line", "h", "first", "last", "n"]
+    count, position = Counter(earlier), {x: k for k, x in enumerate(earlier)}
+
+    def close(run: list[int]) -> None:
+        if sum(n_words[i] for i in run) >= min_words:
+            moved.extend(run)
+
+    # A passage that moved or repeats is a run in the order of ``earlier``; units that
+    # repeat there, or are aligned already, stand in any order.
+    moved, run, reached = [], [], -1
+    for i, x in enumerate(later):
+        free = i in copied or count[x] > 1
+        if run and (places[i] != places[run[-1]] + 1 or not (free or position.get(x, -1) > reached)):
+            close(run)
+            run, reached = [], -1
+        if x in position:
+            run.append(i)
+            reached = reached if free else position[x]
+    close(run)
+    return sorted(places[i] for i in copied.union(moved))
+
+
+def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["doc_id", "version", "size", "h", "n", "start", "end", "line"]
     for batch in batches:
         rows, held = [], 0
         for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
-            keys, n_words, *spots = units(text)
-            places = np.arange(len(keys))
-            alone = (np.array(keys, np.int64), places, places, np.array(n_words, np.int64))
-            spans = [np.concatenate(both) for both in zip(alone, runs(keys, n_words, min_words))]
-            rows.append((doc_id, version, len(text), *(np.array(spot, np.int32) for spot in spots), *spans))
+            keys, *rest = units(text)
+            rows.append((doc_id, version, len(text), np.array(keys, np.int64), *(np.array(part, np.int32) for part in rest)))
             held += len(text)
             if held >= BATCH_CHARACTERS:
                 yield pd.DataFrame(rows, columns=columns)
@@ -163,24 +147,31 @@ def _split(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataF
         yield pd.DataFrame(rows, columns=columns)
 
 
-def _compare(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
-    """Copied places by holder, and with null places the documents still to be aligned."""
+def _choose(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """For each document and each first holder to compare it with, the shared units of the blocks that name this holder."""
+    columns = ["later", "version", "earlier", "place", "line", "n"]
     for batch in batches:
-        rows = []
-        for doc_id, version, shared in zip(batch["doc_id"], batch["version"], batch["shared"]):
-            shared = sorted((s["first"], s["last"], s["n"], s["holder"]) for s in shared)
-            copied, covered = defaultdict(set), set()
-            for first, last, n, holder in shared:
-                if n >= min_words:
-                    copied[holder].update(range(first, last + 1))
-                    covered.update(range(first, last + 1))
-            rows += [(doc_id, version, holder, sorted(places)) for holder, places in sorted(copied.items())]
-            alone, partners = [s for s in shared if s[0] == s[1]], set()
-            for start, end in blocks([s[0] for s in alone], [s[2] for s in alone], min_words):
-                if any(s[0] not in covered for s in alone[start : end + 1]):
-                    partners |= {s[3] for s in alone[start : end + 1]}
-            rows += [(doc_id, version, holder, None) for holder in sorted(partners)]
-        yield pd.DataFrame(rows, columns=["later", "version", "earlier", "copied"]).astype(dict.fromkeys(["later", "version", "earlier"], "int64"))
+        rows, held = [], 0
+        for doc_id, version, place, h, n, holder in zip(*[batch[c] for c in ("doc_id", "version", "place", "h", "n", "holder")]):
+            chosen = defaultdict(list)
+            for start, end in blocks(place.tolist(), n.tolist(), min_words):
+                for earlier in set(holder[start : end + 1].tolist()) - {doc_id}:
+                    chosen[earlier].append(np.arange(start, end + 1))
+            for earlier, parts in chosen.items():
+                at = np.concatenate(parts)
+                rows.append((doc_id, version, earlier, place[at], h[at], n[at]))
+                held += len(at)
+                if held >= BATCH_UNITS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns).astype(dict.fromkeys(columns[:3], "int64"))
+
+
+def _align(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        sides = zip(*[batch[c] for c in ("line", "earlier_line", "n", "place")])
+        found = [copied_places(a.tolist(), b.tolist(), n.tolist(), min_words, place.tolist()) for a, b, n, place in sides]
+        yield pd.DataFrame({"later": batch["later"], "version": batch["version"], "earlier": batch["earlier"], "copied": found})
 
 
 def text_version(text: Column | str) -> Column:
@@ -194,35 +185,25 @@ def find_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     ``version`` tells texts of one id apart, see ``text_version``.
     """
     texts = docs.where("doc_id is not null").select("doc_id", text_version("text").alias("version"), whole_text("text").alias("text"))
-    arrays = "start array<int>, end array<int>, line array<int>, h array<long>, first array<int>, last array<int>, n array<int>"
-    # Dealt out evenly, however the table's files are packed into tasks.
-    lined = texts.repartition("doc_id", "version").mapInPandas(lambda batches: _split(batches, min_words), f"doc_id long, version long, size int, {arrays}")
-    lined = materialize(lined, "lines")
-    each = lined.select("doc_id", "version", F.inline(F.arrays_zip("h", "first", "last", "n")))
-    holders = each.groupBy("h").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest")
+    arrays = "h array<long>, n array<int>, start array<int>, end array<int>, line array<int>"
+    lined = materialize(texts.mapInPandas(_split, f"doc_id long, version long, size int, {arrays}"), "lines")
+    each = lined.select("doc_id", "version", F.posexplode(F.arrays_zip("h", "n")).alias("place", "unit")).select("doc_id", "version", "place", "unit.*")
+    holders = each.groupBy("h").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest").drop("latest")
     # Read from a table, they let a very common line be spread over many tasks in the join.
     holders = materialize(holders, "line_holders")
-    shared = (
-        each.join(holders, "h")
-        .where("doc_id > holder")
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.struct("first", "last", "n", "holder")).alias("shared"))
+    # Equal rows share their units.
+    units_in_order = F.sort_array(F.collect_set(F.struct("place", "h", "n", "holder")))
+    shared = each.join(holders, "h").groupBy("doc_id", "version").agg(units_in_order.alias("units")).select("doc_id", "version", *[f"units.{c}" for c in ("place", "h", "n", "holder")])
+    shared = materialize(shared, "shared_lines")
+    pairs = shared.mapInPandas(
+        lambda batches: _choose(batches, min_words),
+        "later long, version long, earlier long, place array<int>, line array<long>, n array<int>",
     )
-    compared = shared.mapInPandas(lambda batches: _compare(batches, min_words), "later long, version long, earlier long, copied array<int>")
-    compared = materialize(compared, "line_partners")
-    alone = lambda name: F.slice(name, F.lit(1), F.size("start"))
-    as_pair = lambda name, *kept: lined.select(F.col("doc_id").alias(name), *kept, alone("h").alias(f"{name}_lines"), alone("n").alias(f"{name}_n"))
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sides = zip(batch["later_lines"], batch["earlier_lines"], batch["later_n"])
-            found = [copied_places(a.tolist(), b.tolist(), n.tolist(), min_words) for a, b, n in sides]
-            yield pd.DataFrame({"later": batch["later"], "version": batch["version"], "earlier": batch["earlier"], "copied": found})
-
-    pairs = compared.where("copied is null").select("later", "version", "earlier")
-    aligned = pairs.join(as_pair("earlier").drop("earlier_n"), "earlier").join(as_pair("later", "version"), ["later", "version"])
-    aligned = aligned.mapInPandas(align, "later long, version long, earlier long, copied array<int>")
-    copied = compared.where("copied is not null").unionByName(aligned).groupBy("later", "version").agg(
+    earlier = shared.select(F.col("doc_id").alias("earlier"), F.col("h").alias("earlier_line"))
+    aligned = pairs.join(earlier, "earlier").mapInPandas(
+        lambda batches: _align(batches, min_words), "later long, version long, earlier long, copied array<int>"
+    )
+    copied = aligned.where(F.size("copied") > 0).groupBy("later", "version").agg(
         F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied"), F.sort_array(F.collect_set("earlier")).alias("sources")
     )
 
@@ -244,7 +225,7 @@ def find_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
             yield pd.DataFrame({"doc_id": batch["doc_id"], "version": batch["version"], "blocks": found, "sources": batch["sources"]})
 
     located = copied.withColumnRenamed("later", "doc_id").join(lined, ["doc_id", "version"]).select(
-        "doc_id", "version", "copied", "sources", "size", "start", "end", "line", alone("n").alias("n")
+        "doc_id", "version", "copied", "sources", "size", "start", "end", "line", "n"
     )
     schema = "doc_id long, version long, blocks array<struct<first:int,end:int>>, sources array<long>"
     # Equal rows were located each.
