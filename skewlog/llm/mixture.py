@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from skewlog.llm.text import WORD, whole_text
 from skewlog.operators.ordering import number_globally
+from skewlog.session import materialize
 
 WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
@@ -68,18 +69,20 @@ def mix_sources(
     budget_share: float = BUDGET_SHARE,
     max_passes: int = MAX_PASSES,
     seed: int = 42,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """How often, and with how many words in all, the mix takes each document.
 
     ``docs`` has ``doc_id, text, source``.  ``weights`` repeat over the sources
     in code point order.  Returns ``doc_id, size, source_size, target, taken,
-    copies``; ``taken`` is ``size`` times ``copies``.
+    copies`` and the ``carried`` columns; ``taken`` is ``size`` times ``copies``.
     """
     sized = docs.select(
         "doc_id",
         "source",
         F.regexp_count(whole_text("text"), F.lit(WORD)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id").alias("shuffle"),
+        *carried,
     )
     queued = number_globally(sized, [F.col("source").isNull(), "source", "shuffle", "doc_id"], "queue_no", ["size"])
     sources = queued.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -89,23 +92,26 @@ def mix_sources(
     words_done = F.col("pass") * F.col("source_size") + F.col("cum_size") - F.col("words_before")
     finishing = (
         queued.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-        .select("doc_id", "queue_no", "size", "cum_size", "words_before", "source_size", "target", passes.alias("pass"))
+        .select("doc_id", *carried, "queue_no", "size", "cum_size", "words_before", "source_size", "target", passes.alias("pass"))
         .select(
-            "doc_id", "queue_no", "size", "source_size", "target", "pass", F.try_divide(words_done, "target").alias("finish")
+            "doc_id", *carried, "queue_no", "size", "source_size", "target", "pass", F.try_divide(words_done, "target").alias("finish")
         )
     )
     taken = number_globally(finishing, ["finish", "queue_no", "pass"], "mix_no", ["size"])
     copies = F.count_if((F.col("cum_size") <= budget) & (F.col("size") > 0))
     return (
-        taken.groupBy("queue_no", "doc_id", "size", "source_size", "target")
+        taken.groupBy("queue_no", "doc_id", *carried, "size", "source_size", "target")
         .agg(copies.alias("copies"))
-        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", *carried)
     )
 
 
 def take_mixture(docs: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, columns unchanged."""
-    copies = mix_sources(docs, **settings).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    repeated = docs.join(copies, docs["doc_id"] == copies["_id"])
-    turns = F.explode(F.sequence(F.lit(1), copies["copies"].cast("int"))).alias("_turn_in_mix")
-    return repeated.select(*[docs[c] for c in docs.columns], turns).select(*docs.columns)
+    """The mixed corpus: every row as often as the mix takes it, columns unchanged.
+
+    Rows are numbered in a written copy, so that null and repeated ids stay apart.
+    """
+    numbered = materialize(docs.withColumn("_mix_row", F.monotonically_increasing_id()), "numbered_documents")
+    copies = mix_sources(numbered, carried=["_mix_row"], **settings).where("copies > 0").select("_mix_row", F.col("copies").alias("_mix_copies"))
+    turns = F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int"))).alias("_mix_turn")
+    return numbered.join(copies, "_mix_row").select(*docs.columns, turns).drop("_mix_turn")
