@@ -25,10 +25,10 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +50,8 @@ def units(text: str) -> tuple[list[int], ...]:
         for end in [*[m.end() for m in SENTENCE_END.finditer(line)], len(line)]:
             # Bytes are split at exactly the characters that end a word.
             if words := line[start:end].encode().split():
-                key = int.from_bytes(blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True)
+                # Made a signed number, as Spark's longs are.
+                key = xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
                 found.append((key, len(words), begin + start, begin + end, number))
             start = end
         begin += len(line) + 1
@@ -112,6 +113,8 @@ def copied_places(later: list[int], earlier: list[int], n_words: list[int], min_
     """
     places = places or list(range(len(later)))
     copied = {i for i, _ in patience_align(later, earlier)}
+    if len(copied) == len(later):
+        return places
     count, position = Counter(earlier), {x: k for k, x in enumerate(earlier)}
 
     def close(run: list[int]) -> None:
