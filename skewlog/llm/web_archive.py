@@ -41,6 +41,8 @@ from pyspark.sql import functions as F
 from skewlog.session import materialize, scratch_dir
 
 BLOCK_LINES = 3000
+# Compressed records that one task reads back, in bytes.
+READ_BYTES = 16 << 20
 PLACE = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 CAPTURE = {"key": pa.string(), "page_id": pa.int64(), **PLACE}
 DIRECTORY = {"first_key": pa.string(), "last_key": pa.string(), **PLACE}
@@ -56,16 +58,17 @@ URL_SAFE = "%:/?#[]@!$&'()*+,;=~"
 
 
 def url_key(url: str | None) -> str:
-    """Host labels in reverse order, then path and query; text that is no URL is its own key."""
+    """Host labels in reverse order, a port other than the scheme's own, path and query; text that is no URL is its own key."""
     try:
         parts = urlsplit(url or "")
-        host = parts.hostname
+        host, port = parts.hostname, parts.port
     except ValueError:
-        host = None
+        host = port = None
     if not host:
         return url or ""
     query = f"?{parts.query}" if parts.query else ""
-    return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}"
+    named = "" if port in (None, {"http": 80, "https": 443}.get(parts.scheme)) else f":{port}"
+    return f"{','.join(reversed(host.split('.')))}{named}){parts.path or '/'}{query}"
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, first_id: int | None, date: str) -> bytes:
@@ -210,5 +213,8 @@ def read_captures(folder: str, captures: DataFrame, with_payload: bool = False)
                 rows.append(tuple(record[column] for column in columns))
             yield _batch(rows, columns)
 
-    places = captures.select(*PLACE).repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    places = materialize(captures.select(*PLACE), "wanted_records")
+    # Tasks follow from the size of the records, not from that of their places.
+    n_tasks = (places.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
+    places = places.repartitionByRange(n_tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, _schema(columns))
