@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skewlog.llm import byte_bpe, line_dedup, mixture, near_duplicates, quality_rules
 from skewlog.llm.jobs import read_rank_file
+from skewlog.llm.text import words
 from skewlog.session import materialize
 from skewlog.sources.tables import read_table
 
@@ -20,9 +21,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 
 def cut_copied_passages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Cut passages that earlier documents hold; documents that consist of nothing else go."""
+    """Cut passages that earlier documents hold; what is left of a document must still have enough words."""
     cleaned = line_dedup.remove_copied_blocks(docs)
-    left = F.col("removed_blocks").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    left = F.col("removed_blocks").isNull() | (F.size(words("text")) >= quality_rules.MIN_WORDS)
     n_chars = F.when(F.col("removed_blocks").isNull(), F.col("n_chars")).otherwise(F.length("text"))
     return cleaned.where(left).withColumn("n_chars", n_chars.cast("long")).select(*docs.columns)
 
