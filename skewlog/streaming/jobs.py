@@ -43,19 +43,20 @@ def source_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-FILES_PER_BATCH = 8
+# Batches are bounded by size, so that many small files don't make many small batches.
+BYTES_PER_BATCH = 1 << 30
 
 
-def log_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The typed log read as a stream, oldest files first."""
     return (
-        spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false").parquet(path)
     )
 
 
-def raw_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def raw_stream(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    return spark.readStream.schema(RAW_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def run_partial_counts(

@@ -61,3 +61,10 @@ def test_stream_dedup_matches_duckdb_sql(spark, odd, scratch):
     from tests.oracle import assert_same
 
     assert_same(jobs.stream_dedup_log(spark, odd, scratch), odd, jobs.DISTINCT_LOG_ROWS_SQL)
+
+
+def test_small_files_share_a_batch(spark, sf001, scratch):
+    folder = _split_copy(spark, sf001, os.path.join(scratch, "tables"), parts=20)
+    out = os.path.join(scratch, "hours")
+    jobs.stream_count_by_hour(spark, folder, out)
+    assert [n for n in os.listdir(os.path.join(out, "partials")) if n.startswith("batch=")] == ["batch=0"]
