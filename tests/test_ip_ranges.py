@@ -95,3 +95,27 @@ def test_merge_splits_labels_into_chunks(spark):
     df = spark.createDataFrame(rows, "section_id long, start_ip long, end_ip long, label string")
     merged = ranges.merge_overlapping_ip_ranges(df, chunk_bits=4).orderBy("start_ip").collect()
     assert [(r.start_ip, r.end_ip, r.n_sections) for r in merged] == [(0, 2002, 200), (5000, 5004, 1), (10 ** 9, 10 ** 9 + 5, 1)]
+
+
+def test_points_with_many_ranges_are_not_shuffled(spark):
+    # Made-up ranges that all hold every address, so that matches are many more than ranges.
+    rng = spark.createDataFrame([(i, 0, 4294967295, "x") for i in range(10)], "section_id long, start_ip long, end_ip long, label string")
+    pts = spark.range(100).select(F.col("id").alias("ip"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = ranges.range_join(pts, "ip", rng, how="inner", broadcast_rows=20)
+        assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_range_join_without_broadcast_gives_the_same_rows(spark, how):
+    rows = [(1, 100, 200, "a"), (2, 150, 70000, None), (3, 65530, 65600, "c"), (4, 2 ** 31, 2 ** 32 - 1, "d")]
+    rng = spark.createDataFrame(rows, "section_id long, start_ip long, end_ip long, label string")
+    probes = [99, 100, 150, 150, 201, 65535, 70001, 2 ** 31 - 1, 2 ** 31, 2 ** 32 - 1, 2 ** 32, -1, None]
+    pts = spark.createDataFrame([(i, p) for i, p in enumerate(probes)], "pid long, ip long")
+    joined = [ranges.range_join(pts, "ip", rng, how, limit).collect() for limit in (0, 1000)]
+    assert sorted(joined[0], key=repr) == sorted(joined[1], key=repr)
