@@ -142,19 +142,14 @@ def stream_hot_share_by_config(
 def stream_tag_by_ip_range(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows and distinct source addresses per range label, ranges read once as a static table.
 
-    Partials hold (label, address, rows); distinct addresses are counted over
-    the union of partials, since distinct counts do not add up across batches.
+    Partials hold the rows of each address, at most one row per arriving row however many
+    ranges there are.  Labels are counted over the union of partials, since distinct
+    addresses do not add up across batches.
     """
     out = _out(spark, out_dir, "stream_tag_by_ip_range")
-    valid = ranges.valid_ranges(read_table(spark, table_dir, "ip_sections")).cache()
-
-    def partial(batch: DataFrame) -> DataFrame:
-        hits = ranges.range_join(ranges.address_counts(batch), "ip", valid, how="inner", range_cols=("start_ip", "end_ip", "label"))
-        return hits.select("label", "ip", "n").dropDuplicates(["label", "ip"])
-
-    run_partial_counts(log_stream(spark, source_path(table_dir, "access_log")), out, partial)
-    per_address = current_counts(spark, out, ["label", "ip"], ["n"])
-    return per_address.groupBy("label").agg(F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_addresses"))
+    valid = ranges.valid_ranges(read_table(spark, table_dir, "ip_sections"))
+    run_partial_counts(log_stream(spark, source_path(table_dir, "access_log")), out, ranges.address_counts)
+    return ranges.count_addresses_by_label(current_counts(spark, out, ["ip"], ["n"]), valid)
 
 
 def stream_ingest_raw_log(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -68,3 +68,9 @@ def test_small_files_share_a_batch(spark, sf001, scratch):
     out = os.path.join(scratch, "hours")
     jobs.stream_count_by_hour(spark, folder, out)
     assert [n for n in os.listdir(os.path.join(out, "partials")) if n.startswith("batch=")] == ["batch=0"]
+
+
+def test_partial_tags_do_not_grow_with_ranges(spark, sf001, scratch):
+    jobs.stream_tag_by_ip_range(spark, sf001, scratch)
+    partials = spark.read.parquet(os.path.join(scratch, "partials", "batch=0"))
+    assert partials.count() == partials.select("ip").distinct().count()
