@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from skewlog.functions.calendar import calendar_columns
 from skewlog.operators.list_cleaning import clean_domain
+from skewlog.operators.repeats import count_copies, small_side
 from skewlog.schema import LOG_COLUMNS
+from skewlog.session import materialize
 
 
 def usual_places(locations: DataFrame) -> DataFrame:
@@ -25,7 +27,8 @@ def clean_access_log(log: DataFrame, locations: DataFrame) -> DataFrame:
     """Each request once, with unset values null, plain domains, right calendar columns and known places.
 
     Time 0 and address -1 become null.  A missing source province takes the usual place
-    of the address, with its city.  Cleaning a clean log changes nothing.
+    of the address, with its city.  Cleaning a clean log changes nothing.  Only rows that
+    lack a place look one up, and no step gathers all rows of an address.
     """
     known = lambda c: F.when(F.col(c) != -1, F.col(c))
     cleaned = {
@@ -34,11 +37,16 @@ def clean_access_log(log: DataFrame, locations: DataFrame) -> DataFrame:
         "dst_ip": known("dst_ip"),
         "domain": clean_domain(F.col("domain")),
     }
-    plain = log.select(*[cleaned[c].alias(c) if c in cleaned else c for c in LOG_COLUMNS])
-    placed = plain.withColumns(calendar_columns("ts_ms")).join(usual_places(locations), F.col("src_ip") == F.col("ip_num"), "left")
-    lacking = (F.coalesce("src_province", F.lit("")) == "") & F.col("ip_num").isNotNull()
+    plain = log.select(*[cleaned[c].alias(c) if c in cleaned else c for c in LOG_COLUMNS]).withColumns(calendar_columns("ts_ms"))
+    lacking = (F.coalesce("src_province", F.lit("")) == "") & F.col("src_ip").isNotNull()
+    wanted = plain.where(lacking).select(F.col("src_ip").alias("ip_num")).distinct()
+    places = small_side(usual_places(locations).join(wanted, "ip_num"), "missing_places")
+    placed = plain.where(lacking).join(places, F.col("src_ip") == F.col("ip_num"), "left")
+    known_place = F.col("ip_num").isNotNull()
     filled = {
-        "src_province": F.when(lacking, F.col("province")).otherwise(F.col("src_province")),
-        "src_city": F.when(lacking, F.col("city")).otherwise(F.col("src_city")),
+        "src_province": F.when(known_place, F.col("province")).otherwise(F.col("src_province")),
+        "src_city": F.when(known_place, F.col("city")).otherwise(F.col("src_city")),
     }
-    return placed.select(*[filled[c].alias(c) if c in filled else c for c in LOG_COLUMNS]).distinct()
+    placed = placed.select(*[filled[c].alias(c) if c in filled else c for c in LOG_COLUMNS])
+    whole = plain.where(~lacking).select(*LOG_COLUMNS).unionAll(placed)
+    return count_copies(materialize(whole, "cleaned_rows")).drop("copies")
