@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewlog.functions.draws import uniform
+from skewlog.operators.repeats import small_side
 
 VISIT_GAP_MS = 30 * 60 * 1000
 
@@ -57,9 +58,11 @@ def balance_by_domain(log: DataFrame, k: int, seed: int, keys: list[str]) -> Dat
     """About ``k`` rows of every domain that has more, all rows of the others, with their ``weight``.
 
     ``keys`` identify a row occurrence; a hash of them decides whether it stays.
-    ``weight`` is the number of log rows that a kept row stands for.
+    ``weight`` is the number of log rows that a kept row stands for.  At most one domain
+    in ``k`` rows is frequent; their counts go to the rows, which stay where they are.
     """
     frequent = log.groupBy(F.col("domain").alias("_domain")).agg(F.count("*").alias("_n")).where(F.col("_n") > k)
+    frequent = small_side(frequent, "frequent_domains")
     counted = log.join(frequent, log["domain"].eqNullSafe(frequent["_domain"]), "left")
     weight = F.coalesce(F.col("_n") / float(k), F.lit(1.0))
     kept = counted.withColumn("weight", weight).where(uniform(seed, "balance", *[F.col(c) for c in keys]) * F.col("weight") < 1)
