@@ -38,6 +38,7 @@ from skewlog.session import materialize
 # How the byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_CHARACTERS = 1_000_000
+BROADCAST_PAIRS = 1_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -247,6 +248,22 @@ def count_pairs(linked_docs: DataFrame) -> DataFrame:
     return counts.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
+def look_up_pairs(links: DataFrame, counts: DataFrame, broadcast_rows: int = BROADCAST_PAIRS) -> DataFrame:
+    """``links`` with ``n`` and ``best`` of their ``pairs``.
+
+    Most links are of common pairs.  The counts of pairs that hold at least one in
+    ``broadcast_rows`` of all counted links are never more than ``broadcast_rows``; they
+    go to the links, so that only links of rare pairs are shuffled.
+    """
+    size, total = counts.agg(F.count("*"), F.sum("n")).first()
+    same, is_common = F.col("pairs") == F.col("pair"), F.col("n") >= (total or 0) / broadcast_rows
+    if size <= broadcast_rows:
+        return links.join(F.broadcast(counts), same)
+    common = F.broadcast(counts.where(is_common))
+    rare = links.join(common, same, "left_anti").join(counts.where(~is_common), same)
+    return links.join(common, same).unionByName(rare)
+
+
 def report_alignment(docs: DataFrame, rank_file: bytes, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """How each text's tokens align, and how usual its links are in the whole corpus.
 
@@ -263,7 +280,7 @@ def report_alignment(docs: DataFrame, rank_file: bytes, model: bytes, key: str =
     aligned = materialize(_map_texts(numbered, "text", columns, lambda texts: _digest(texts, rank_file, model)), "aligned")
     links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.*")
     usual = (
-        links.join(materialize(count_pairs(aligned), "pair_counts"), F.col("pairs") == F.col("pair"))
+        look_up_pairs(links, materialize(count_pairs(aligned), "pair_counts"))
         .groupBy("row")
         .agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))
     )

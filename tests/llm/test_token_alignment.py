@@ -11,7 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from skewlog.llm.jobs import ALIGNED_FILES, read_rank_file
-from skewlog.llm.token_alignment import align_tokens, report_alignment
+from skewlog.llm.token_alignment import align_tokens, look_up_pairs, report_alignment
 
 TEXTS = [
     None,
@@ -95,3 +95,10 @@ def test_odd_rows_and_empty_tables(docs, files):
     assert len({r["groups_sha256"] for r in rows if r["doc_id"] == 3}) == 2
     assert [r["n_a"] for r in rows if r["doc_id"] in (0, 1, 6)] == [0, 0, 0]
     assert report_alignment(docs.limit(0), *files).count() == 0
+
+
+def test_links_of_common_and_rare_pairs_find_their_counts(spark):
+    counts = spark.createDataFrame([(1, 50, True), (2, 30, False), (3, 2, True), (4, 1, True)], "pair long, n long, best boolean")
+    links = spark.createDataFrame([(row, pair, 1) for row in range(3) for pair in (1, 2, 3, 4)], "row long, pairs long, times int")
+    found = [sorted(look_up_pairs(links, counts, limit).select("row", "pairs", "n", "best").collect()) for limit in (3, 100)]
+    assert found[0] == found[1] and len(found[0]) == 12
