@@ -344,6 +344,30 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert sum(r["predicted"] == r["toxic"] for r in scored) >= 0.9 * len(scored)
 
 
+def test_every_labelled_document_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD", 7)
+    rows = [(i, f"word{i} " + ("nasty thing" if i % 4 == 0 else "kind thing"), int(i % 4 == 0)) for i in range(60)]
+    model = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3), 1)
+    for text, toxic in [("nasty", [0, 15]), ("kind", [45, 0]), ("thing", [45, 15])]:
+        held = model.held[:, toxicity.ngram_rows([text])[0]]
+        assert (held.min(axis=1) == toxic).all()
+    # Each document's own word was counted, too.
+    assert all(model.held[t, toxicity.ngram_rows([f"word{i}"])[0]].min() >= 1 for i, _, t in rows)
+
+
+def test_batched_scores_equal_a_plain_version(monkeypatch):
+    texts = ["one", "", "the bad two", "a b", "good words stand here and there " * 3, None]
+    model = toxicity.train(["the good one", "that bad two"] * 10, np.array([0, 1] * 10))
+    expected = []
+    for text in texts:
+        used, local = np.unique(toxicity.WORD.findall(text or ""), return_inverse=True)
+        embedded = model.embed([*used]) if len(used) else np.empty((0, toxicity.DIMENSIONS))
+        expected.append(toxicity.pooled(local, embedded, model.filters)[0] @ model.weights + model.bias)
+    for size in (4, 50_000):
+        monkeypatch.setattr(toxicity, "PIECE_WORDS", size)
+        assert np.allclose(toxicity.Scorer(model).logits(texts)[0], expected, atol=1e-4)
+
+
 def test_language_is_that_of_the_whole_text(monkeypatch):
     model = toxicity.train(["the good one", "that bad one"] * 10, np.array([0, 1] * 10))
     monkeypatch.setattr(toxicity, "PIECE_WORDS", 10)
