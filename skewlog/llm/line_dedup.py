@@ -39,20 +39,27 @@ MIN_WORDS = 30
 # What a task gathers before it hands rows on: texts by their characters, pairs by their shared units.
 BATCH_CHARACTERS = 1_000_000
 BATCH_UNITS = 1_000_000
-SENTENCE_END = re.compile(r"""[.!?\u2026]["')\]\u201d\u2019\u00bb]*[\x20\x09-\x0D]+|[\u3002\uff01\uff1f]["\u201d\u2019\u300d\u300f]*[\x20\x09-\x0D]*""")
+# The first characters stand together, which lets the search skip all others.
+SENTENCE_END = re.compile(
+    r"""[.!?\u2026\u3002\uff01\uff1f](?:(?<=[.!?\u2026])["')\]\u201d\u2019\u00bb]*[\x20\x09-\x0D]+"""
+    r"""|(?<=[\u3002\uff01\uff1f])["\u201d\u2019\u300d\u300f]*[\x20\x09-\x0D]*)"""
+)
 
 
 def units(text: str) -> tuple[list[int], ...]:
     """Hash, words, start, end and line of each sentence or rest of a line that has a word."""
     found, begin = [], 0
+    # Most texts have single spaces between words only, so that sentences are hashed as they are.
+    uneven = any(space in text for space in ("  ", "\t", "\r", "\v", "\f"))
     for number, line in enumerate(text.split("\n")):
         start = 0
         for end in [*[m.end() for m in SENTENCE_END.finditer(line)], len(line)]:
             # Bytes are split at exactly the characters that end a word.
-            if words := line[start:end].encode().split():
+            words = line[start:end].encode()
+            if words := b" ".join(words.split()) if uneven else words.strip():
                 # Made a signed number, as Spark's longs are.
-                key = xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
-                found.append((key, len(words), begin + start, begin + end, number))
+                key = xxhash.xxh64_intdigest(words) - (1 << 63)
+                found.append((key, words.count(b" ") + 1, begin + start, begin + end, number))
             start = end
         begin += len(line) + 1
     return tuple(map(list, zip(*found))) if found else ([], [], [], [], [])
@@ -69,6 +76,8 @@ def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         while i < i_end and j < j_end and a[i_end - 1] == b[j_end - 1]:
             i_end, j_end = i_end - 1, j_end - 1
             matched.append((i_end, j_end))
+        if i == i_end or j == j_end:
+            continue
         count_a, count_b = Counter(a[i:i_end]), Counter(b[j:j_end])
         place = {x: j + k for k, x in enumerate(b[j:j_end]) if count_b[x] == 1}
         unique = [(i + k, place[x]) for k, x in enumerate(a[i:i_end]) if count_a[x] == 1 and x in place]
@@ -112,6 +121,8 @@ def copied_places(later: list[int], earlier: list[int], n_words: list[int], min_
     ``places`` tells where the units of ``later`` stand in their document, by default one after another.
     """
     places = places or list(range(len(later)))
+    if later == earlier:
+        return places
     copied = {i for i, _ in patience_align(later, earlier)}
     if len(copied) == len(later):
         return places

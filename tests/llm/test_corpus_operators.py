@@ -189,6 +189,11 @@ def test_moved_passages_with_changes_are_aligned():
     assert line_dedup.copied_places([*q, 80, *p], earlier, [4] * 21, 30) == [*range(10), *range(11, 21)]
 
 
+def test_spaces_between_words_do_not_change_a_sentence():
+    even, uneven = line_dedup.units("One two three. Four\n five "), line_dedup.units("One  two\tthree. \r Four\n\v five")
+    assert even[:2] == uneven[:2] and even[1] == [3, 1, 1]
+
+
 def test_lines_in_another_order_are_no_copy():
     lines = list(range(20))
     assert line_dedup.copied_places(lines[::-1], lines, [10] * 20, 30) in [[k] for k in range(20)]
