@@ -83,7 +83,7 @@ def token_characters(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
 class PieceCache(dict):
     """Ids of each piece seen so far; it starts afresh once it holds about ``limit`` bytes."""
 
-    def __init__(self, tokenizer, limit: int = 160_000_000):
+    def __init__(self, tokenizer, limit: int = 50_000_000):
         super().__init__()
         self.tokenizer, self.limit, self.held = tokenizer, limit, 0
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewlog.llm.text import WORD, whole_text
@@ -63,6 +63,11 @@ def share_budget(sources: DataFrame, budget: float, weights: Sequence[float], ma
     return weighted.select("source", "source_size", "words_before", target.alias("target"))
 
 
+def shuffled(seed: int) -> Column:
+    """A document's place in its source's queue; the id decides between equal ones."""
+    return F.xxhash64(F.lit(seed), "doc_id")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -76,15 +81,16 @@ def mix_sources(
     ``docs`` has ``doc_id, text, source``.  ``weights`` repeat over the sources
     in code point order.  Returns ``doc_id, size, source_size, target, taken,
     copies`` and the ``carried`` columns; ``taken`` is ``size`` times ``copies``.
+    Rows that share an id are queued by their ``carried`` columns.
     """
     sized = docs.select(
         "doc_id",
         "source",
         F.regexp_count(whole_text("text"), F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("shuffle"),
+        shuffled(seed).alias("shuffle"),
         *carried,
     )
-    queued = number_globally(sized, [F.col("source").isNull(), "source", "shuffle", "doc_id"], "queue_no", ["size"])
+    queued = number_globally(sized, [F.col("source").isNull(), "source", "shuffle", "doc_id", *carried], "queue_no", ["size"])
     sources = queued.groupBy("source").agg(F.sum("size").alias("source_size"))
     budget = (queued.agg(F.sum("size")).first()[0] or 0) * budget_share
     targets = share_budget(sources, budget, weights, max_passes).withColumnRenamed("source", "of_source")
@@ -106,12 +112,21 @@ def mix_sources(
     )
 
 
-def take_mixture(docs: DataFrame, **settings) -> DataFrame:
+def take_mixture(docs: DataFrame, max_passes: int = MAX_PASSES, seed: int = 42, **settings) -> DataFrame:
     """The mixed corpus: every row as often as the mix takes it, columns unchanged.
 
-    Rows are numbered in a written copy, so that null and repeated ids stay apart.
+    Each pass takes a source's queue from its front, so the last row taken in every
+    pass tells which rows the mix has; texts stay where they are.  Rows are numbered
+    in a written copy, so that null and repeated ids stay apart.
     """
     numbered = materialize(docs.withColumn("_mix_row", F.monotonically_increasing_id()), "numbered_documents")
-    copies = mix_sources(numbered, carried=["_mix_row"], **settings).where("copies > 0").select("_mix_row", F.col("copies").alias("_mix_copies"))
-    turns = F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int"))).alias("_mix_turn")
-    return numbered.join(copies, "_mix_row").select(*docs.columns, turns).drop("_mix_turn")
+    place = F.struct(shuffled(seed), "doc_id", "_mix_row")
+    queued = numbered.withColumn("_of_source", F.col("source"))
+    mixed = mix_sources(queued, max_passes=max_passes, seed=seed, carried=["_mix_row", "_of_source"], **settings)
+    last = [F.max(F.when(F.col("copies") > k, place)) for k in range(max_passes)]
+    ends = mixed.groupBy("_of_source").agg(F.array(*last).alias("_ends"))
+    # One row a source; written, its size is known and Spark sends it to the texts.
+    ends = materialize(ends, "queue_ends")
+    passes = F.when(whole_text("text").rlike(WORD), F.size(F.filter("_ends", lambda end: place <= end))).otherwise(0)
+    turns = F.explode(F.array_repeat(F.lit(True), passes)).alias("_mix_turn")
+    return numbered.join(ends, F.col("source").eqNullSafe(F.col("_of_source"))).select(*docs.columns, turns).drop("_mix_turn")

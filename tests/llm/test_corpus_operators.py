@@ -145,6 +145,29 @@ def test_mixed_corpus_takes_rows_with_null_and_repeated_ids_by_themselves(spark)
     assert sorted(r["text"] for r in taken.collect()) == sorted(r[1] for r in rows * 2)
 
 
+def test_mixed_corpus_has_the_rows_of_the_mix_without_moving_texts(spark):
+    # Made-up texts of random words, larger than what Spark may send to all tasks here.
+    draw = np.random.default_rng(5)
+    text = lambda i: " ".join(draw.integers(0, 2**40, i % 50 * 4).astype(str))
+    rows = [(None if i % 40 == 0 else i // 2, text(i), ["a", "b", None, "c"][i % 7 % 4]) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20k")
+    try:
+        taken = mixture.take_mixture(table, budget_share=0.9)
+        assert "SortMergeJoin" not in taken._jdf.queryExecution().executedPlan().toString()
+        counts = {r["text"]: r["count"] for r in taken.groupBy("text").count().collect()}
+    finally:
+        spark.conf.set(limit, before)
+    expected = {r["text"]: r["copies"] for r in mixture.mix_sources(table, budget_share=0.9, carried=["text"]).collect() if r["copies"]}
+    assert {*expected.values()} == {1, 2} and sum(counts.values()) > 100
+    # Rows without an id stand in either order.
+    own = {t for d, t, _ in rows if d is not None and [r[0] for r in rows].count(d) == 1}
+    assert {t: n for t, n in counts.items() if t in own} == {t: n for t, n in expected.items() if t in own}
+    assert abs(sum(counts.values()) - sum(expected.values())) <= 2
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rows = by_id(near_duplicates.group_near_duplicates(docs, shingle_words=2))
     assert rows[4]["component_id"] == rows[5]["component_id"] == rows[6]["component_id"] == 4
