@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding over Arrow batches.
 
-The vocabulary is a rank file: one base64 token and its rank per line.  The
-tokenizers library merges characters, so each byte gets a printable character
-of its own (``byte_characters``); merges are read off the ranks, a pair merging
-in the order of the token it makes.  Encoding splits the text by ``PATTERN`` and
-merges within each piece.  Decoding maps ids back to bytes and joins them, so a
-character whose bytes lie in several tokens comes back whole.
+The vocabulary is a rank file: one base64 token and its rank per line.  Encoding
+splits the text by ``PATTERN``; tiktoken merges the bytes within each piece, a
+pair merging in the order of the token it makes.  The split is made here because
+tiktoken's own fails on white space of millions of characters.  Decoding maps ids
+back to bytes and joins them, so a character whose bytes lie in several tokens
+comes back whole.
 
 Each executor process builds the tokenizer once from the rank file's bytes, which
 travel with the task (under 1 MB), so executors need no access to the file.
@@ -20,11 +20,11 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,67 +32,44 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BATCH_CHARACTERS = 2_000_000
 
 
-def byte_characters() -> list[str]:
-    """A printable character for each byte: itself where printable, else one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     pairs = (line.split() for line in rank_file.splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(rank_file: bytes):
-    """The tokenizer for single pieces of text, from a rank file's content."""
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    ranks, chars = read_ranks(rank_file), byte_characters()
-    written = {token: "".join(chars[b] for b in token) for token in ranks}
-    merges = []
-    for token in sorted(ranks, key=ranks.get):
-        splits = ((token[:i], token[i:]) for i in range(1, len(token)))
-        merges += [(written[a], written[b]) for a, b in splits if a in ranks and b in ranks]
-    model = models.BPE({written[t]: r for t, r in ranks.items()}, merges, ignore_merges=True)
-    tokenizer = Tokenizer(model)
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    return tokenizer
-
-
-@lru_cache(maxsize=2)
-def token_bytes(rank_file: bytes) -> dict[int, bytes]:
-    """The bytes behind each id, found by reversing the byte table on the tokenizer's own tokens."""
-    byte_of = {char: bytes([b]) for b, char in enumerate(byte_characters())}
-    vocab = load_tokenizer(rank_file).get_vocab()
-    return {i: b"".join(byte_of[c] for c in token) for token, i in vocab.items()}
+def load_tokenizer(rank_file: bytes) -> tiktoken.Encoding:
+    """The tokenizer for single pieces of text, from a rank file's content; it splits nothing."""
+    return tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=read_ranks(rank_file), special_tokens={})
 
 
 @lru_cache(maxsize=2)
 def token_characters(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
     """For each id, how many characters begin in its token, and whether it starts inside one."""
-    tokens = token_bytes(rank_file)
-    begun, inside = np.zeros(max(tokens) + 1, np.int32), np.zeros(max(tokens) + 1, np.int32)
-    for i, token in tokens.items():
+    ranks = read_ranks(rank_file)
+    begun, inside = np.zeros((2, max(ranks.values()) + 1), np.int32)
+    for token, i in ranks.items():
         begun[i] = sum(b & 0xC0 != 0x80 for b in token)
         inside[i] = token[0] & 0xC0 == 0x80
     return begun, inside
 
 
 class PieceCache(dict):
-    """Ids of each piece seen so far; it starts afresh once it holds about ``limit`` bytes."""
+    """Ids of each piece seen so far, as the bytes of 32-bit integers, which take less room than lists.
+
+    It starts afresh once it holds about ``limit`` bytes.
+    """
 
-    def __init__(self, tokenizer, limit: int = 50_000_000):
+    def __init__(self, tokenizer: tiktoken.Encoding, limit: int = 50_000_000):
         super().__init__()
         self.tokenizer, self.limit, self.held = tokenizer, limit, 0
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if self.held > self.limit:
             self.clear()
             self.held = 0
-        self[piece] = ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self.held += 250 + 2 * len(piece) + 40 * len(ids)
+        self[piece] = ids = np.array(self.tokenizer.encode_ordinary(piece), np.int32).tobytes()
+        self.held += 150 + 2 * len(piece) + len(ids)
         return ids
 
 
@@ -108,11 +85,11 @@ def splitter() -> regex.Pattern:
 
 def encode(text: str, rank_file: bytes) -> np.ndarray:
     pieces = map(piece_cache(rank_file).__getitem__, splitter().findall(text))
-    return np.fromiter(chain.from_iterable(pieces), np.int32)
+    return np.frombuffer(b"".join(pieces), np.int32)
 
 
 def decode(ids: np.ndarray, rank_file: bytes) -> bytes:
-    return b"".join(map(token_bytes(rank_file).__getitem__, ids.tolist()))
+    return load_tokenizer(rank_file).decode_bytes(ids.tolist())
 
 
 def character_offsets(ids: np.ndarray, rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 import struct
+import sys
 import textwrap
 
 import numpy as np
@@ -262,6 +263,42 @@ def test_byte_bpe_equals_the_reference_library(docs):
         assert not rows[i]["ends"] or rows[i]["ends"][-1] == len(text)
 
 
+def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Byte-level BPE by its definition: the neighbours whose joint token ranks lowest merge first."""
+    parts = [bytes([b]) for b in piece]
+    while len(parts) > 1:
+        rank, i = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank == len(ranks):
+            break
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[p] for p in parts]
+
+
+def test_byte_bpe_digests_equal_plain_merging(spark):
+    ranks = byte_bpe.read_ranks(read_rank_file())
+    texts = [None, "", PROSE, "It's 12 words,\n\n  or so...  ", "漢字 é 👍\u00a0Straße\t<|endoftext|>", "pneumonoultramicroscopic " * 3]
+    found = by_id(byte_bpe.digest_round_trip(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), read_rank_file()))
+    for i, text in enumerate(texts):
+        pieces = [p.encode() for p in byte_bpe.splitter().findall(text or "")]
+        ids = [t for p in pieces for t in ([ranks[p]] if p in ranks else merge_bytes(p, ranks))]
+        digests = [hashlib.sha256(b).hexdigest() for b in (",".join(map(str, ids)).encode(), (text or "").encode())]
+        assert [*found[i]] == [i, len(ids), *digests]
+
+
+def test_byte_bpe_encodes_very_long_white_space():
+    text = " " * 2_000_000 + "x"
+    ids = byte_bpe.encode(text, read_rank_file())
+    assert byte_bpe.decode(ids, read_rank_file()) == text.encode()
+
+
+def test_byte_bpe_keeps_many_pieces_in_its_cache():
+    cache = byte_bpe.PieceCache(byte_bpe.load_tokenizer(read_rank_file()))
+    for i in range(200_000):
+        cache[f" word{i}"]
+    assert len(cache) == 200_000
+    assert sum(map(sys.getsizeof, (cache, *cache, *cache.values()))) < cache.limit
+
+
 def test_secret_spans(docs):
     rows = by_id(secrets.report_secrets(docs))
     assert (rows[11]["n_assign"], rows[11]["n_access"], rows[11]["n_hex"]) == (1, 1, 1)
