@@ -8,7 +8,8 @@ back to bytes and joins them, so a character whose bytes lie in several tokens
 comes back whole.
 
 Each executor process builds the tokenizer once from the rank file's bytes, which
-travel with the task (under 1 MB), so executors need no access to the file.
+travel with the task (under 1 MB), so executors need no access to the file.  The
+ids of pieces seen before are kept for one task only.
 
 Defined results: null and empty texts have no tokens; texts of any length are
 encoded whole; markers such as an end-of-text string are ordinary text.
@@ -27,9 +28,9 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
+from skewlog.llm.text_tasks import map_texts
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Results of so many characters of text are held before they leave as one Arrow batch.
-BATCH_CHARACTERS = 2_000_000
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -73,19 +74,15 @@ class PieceCache(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
-def piece_cache(rank_file: bytes) -> PieceCache:
-    return PieceCache(load_tokenizer(rank_file))
-
-
 @lru_cache(maxsize=1)
 def splitter() -> regex.Pattern:
     return regex.compile(PATTERN)
 
 
-def encode(text: str, rank_file: bytes) -> np.ndarray:
-    pieces = map(piece_cache(rank_file).__getitem__, splitter().findall(text))
-    return np.frombuffer(b"".join(pieces), np.int32)
+def encode(text: str, rank_file: bytes, cache: PieceCache | None = None) -> np.ndarray:
+    """The text's ids; a ``cache`` serves several texts."""
+    cache = PieceCache(load_tokenizer(rank_file)) if cache is None else cache
+    return np.frombuffer(b"".join(map(cache.__getitem__, splitter().findall(text))), np.int32)
 
 
 def decode(ids: np.ndarray, rank_file: bytes) -> bytes:
@@ -102,34 +99,24 @@ def character_offsets(ids: np.ndarray, rank_file: bytes) -> tuple[np.ndarray, np
     return ends - begun[ids] - inside[ids], ends
 
 
-def _map_texts(docs: DataFrame, key: str, text: str, columns: dict[str, pa.DataType], schema: str, row) -> DataFrame:
-    """``key`` and the ``columns`` that ``row`` gives for each text."""
+def _map_ids(docs: DataFrame, rank_file: bytes, key: str, text: str, columns: dict[str, pa.DataType], schema: str, row) -> DataFrame:
+    """``key`` and the ``columns`` that ``row`` gives for the ids of each text."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, first, held = [], 0, 0
-            for k, value in enumerate(batch.column(1), 1):
-                value = value.as_py() or ""
-                rows.append(row(value))
-                held += len(value)
-                if held >= BATCH_CHARACTERS or k == len(batch):
-                    arrays = [pa.array(v, kind) for v, kind in zip(zip(*rows), columns.values())]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), *arrays], [key, *columns])
-                    rows, first, held = [], k, 0
+    def start():
+        cache = PieceCache(load_tokenizer(rank_file))
+        return lambda value: row(encode(value, rank_file, cache))
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, docs[text].alias("_text")).mapInArrow(run, f"`{key}` {kind}, {schema}")
+    return map_texts(docs.select(key, docs[text].alias("_text")), columns, schema, start)
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, token ``ids`` and each token's character ``starts`` and ``ends`` in the text."""
 
-    def row(value: str):
-        ids = encode(value, rank_file)
+    def row(ids: np.ndarray):
         return ids, *character_offsets(ids, rank_file)
 
     columns = dict.fromkeys(("ids", "starts", "ends"), pa.list_(pa.int32()))
-    return _map_texts(docs, key, text, columns, "ids array<int>, starts array<int>, ends array<int>", row)
+    return _map_ids(docs, rank_file, key, text, columns, "ids array<int>, starts array<int>, ends array<int>", row)
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes, key: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -152,10 +139,9 @@ def digest_round_trip(docs: DataFrame, rank_file: bytes, key: str = "doc_id", te
     decoded bytes; both are lower-case hex.
     """
 
-    def row(value: str):
-        ids = encode(value, rank_file)
+    def row(ids: np.ndarray):
         joined = ",".join(map(str, ids.tolist())).encode()
         return len(ids), hashlib.sha256(joined).hexdigest(), hashlib.sha256(decode(ids, rank_file)).hexdigest()
 
     columns = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
-    return _map_texts(docs, key, text, columns, "n_tokens long, ids_sha256 string, decoded_sha256 string", row)
+    return _map_ids(docs, rank_file, key, text, columns, "n_tokens long, ids_sha256 string, decoded_sha256 string", row)

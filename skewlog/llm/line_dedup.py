@@ -28,16 +28,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewlog.llm.text import whole_text
+from skewlog.llm.text_tasks import map_texts
 from skewlog.session import materialize
 
 MIN_WORDS = 30
-# What a task gathers before it hands rows on: texts by their characters, pairs by their shared units.
-BATCH_CHARACTERS = 1_000_000
+# Pairs with so many shared units are gathered before a task hands them on.
 BATCH_UNITS = 1_000_000
 # The first characters stand together, which lets the search skip all others.
 SENTENCE_END = re.compile(
@@ -147,18 +148,9 @@ def copied_places(later: list[int], earlier: list[int], n_words: list[int], min_
     return sorted(places[i] for i in copied.union(moved))
 
 
-def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["doc_id", "version", "size", "h", "n", "start", "end", "line"]
-    for batch in batches:
-        rows, held = [], 0
-        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
-            keys, *rest = units(text)
-            rows.append((doc_id, version, len(text), np.array(keys, np.int64), *(np.array(part, np.int32) for part in rest)))
-            held += len(text)
-            if held >= BATCH_CHARACTERS:
-                yield pd.DataFrame(rows, columns=columns)
-                rows, held = [], 0
-        yield pd.DataFrame(rows, columns=columns)
+def _unit_arrays(text: str) -> tuple:
+    keys, *rest = units(text)
+    return len(text), np.array(keys, np.int64), *(np.array(part, np.int32) for part in rest)
 
 
 def _choose(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
@@ -198,9 +190,10 @@ def find_copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
 
     ``version`` tells texts of one id apart, see ``text_version``.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", text_version("text").alias("version"), whole_text("text").alias("text"))
-    arrays = "h array<long>, n array<int>, start array<int>, end array<int>, line array<int>"
-    lined = materialize(texts.mapInPandas(_split, f"doc_id long, version long, size int, {arrays}"), "lines")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), text_version("text").alias("version"), whole_text("text").alias("text"))
+    columns = {"size": pa.int32(), "h": pa.list_(pa.int64())} | dict.fromkeys(("n", "start", "end", "line"), pa.list_(pa.int32()))
+    schema = "size int, h array<long>, n array<int>, start array<int>, end array<int>, line array<int>"
+    lined = materialize(map_texts(texts, columns, schema, lambda: _unit_arrays), "lines")
     each = lined.select("doc_id", "version", F.posexplode(F.arrays_zip("h", "n")).alias("place", "unit")).select("doc_id", "version", "place", "unit.*")
     holders = each.groupBy("h").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest").drop("latest")
     # Read from a table, they let a very common line be spread over many tasks in the join.

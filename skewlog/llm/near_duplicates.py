@@ -30,11 +30,13 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewlog.llm.components import connected_components
+from skewlog.llm.text_tasks import map_texts
 from skewlog.session import materialize
 
 BANDS, ROWS = 32, 6
@@ -57,20 +59,17 @@ class WordHashes(dict):
         return value
 
 
-WORD_HASHES = WordHashes()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * MIX_B
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str | None, width: int) -> np.ndarray:
+def shingles(text: str | None, width: int, word_hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words, A-Z read as a-z."""
     tokens = (text or "").encode().lower().split()
     if not tokens:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(WORD_HASHES.__getitem__, tokens), np.uint64, len(tokens))
+    hashes = np.fromiter(map(word_hashes.__getitem__, tokens), np.uint64, len(tokens))
     width = min(width, len(hashes))
     runs = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
@@ -91,33 +90,34 @@ def signature(values: np.ndarray) -> np.ndarray:
     return (np.min(parts, axis=0) >> np.uint64(32)).astype(np.uint32)
 
 
-def band_keys(signed: np.ndarray) -> list[int]:
+def band_keys(signed: np.ndarray) -> np.ndarray:
     """One bucket key for each band."""
     rows = signed.reshape(BANDS, ROWS).astype(np.uint64)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
         keys = _mix(keys * MIX_A + rows[:, k])
-    return keys.view(np.int64).tolist()
+    return keys.view(np.int64)
 
 
 def describe(docs: DataFrame, width: int) -> DataFrame:
     """Set size, digest of the set, signature and bucket keys of every document."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                values = shingles(text, width)
-                if len(values):
-                    signed = signature(values)
-                    digest = hashlib.blake2b(values.tobytes(), digest_size=16).digest()
-                    rows.append((doc_id, len(values), digest, signed.tobytes(), band_keys(signed)))
-                else:
-                    rows.append((doc_id, 0, None, None, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "signature", "buckets"])
+    def start():
+        word_hashes = WordHashes()
 
-    schema = "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+        def row(text: str) -> tuple:
+            values = shingles(text, width, word_hashes)
+            if not len(values):
+                return 0, None, None, None
+            signed = signature(values)
+            digest = hashlib.blake2b(values.tobytes(), digest_size=16).digest()
+            return len(values), digest, signed.tobytes(), band_keys(signed)
+
+        return row
+
+    columns = {"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary(), "buckets": pa.list_(pa.int64())}
+    schema = "n_shingles long, digest binary, signature binary, buckets array<long>"
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), columns, schema, start)
 
 
 @lru_cache(maxsize=4)
@@ -167,13 +167,15 @@ def prune(pairs: DataFrame, signed: DataFrame, min_percent: int) -> DataFrame:
 def verify(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_hashes = WordHashes()
+        of = lambda text: shingles(text.as_py(), width, word_hashes)
         for batch in batches:
-            linked = [similar(shingles(a, width), shingles(b, width), min_percent) for a, b in zip(batch["ta"], batch["tb"])]
-            yield batch.loc[linked, ["a", "b"]]
+            linked = [similar(of(a), of(b), min_percent) for a, b in zip(batch["ta"], batch["tb"])]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"t{name}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long")
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long")
 
 
 def similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
@@ -210,11 +212,11 @@ def across_components(
         .join(texts, "doc_id")
     )
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
+    def compare(group: pd.DataFrame, word_hashes: WordHashes) -> pd.DataFrame:
         one_block = group["i"].iloc[0] == group["j"].iloc[0]
         ids, parts, blocks = group["doc_id"].to_numpy(), group["component"].to_numpy().copy(), group["block"].to_numpy()
         signed_rows, bodies = _signatures(group["signature"]), group["text"].to_numpy()
-        sets = lru_cache(maxsize=None)(lambda k: shingles(bodies[k], width))
+        sets = lru_cache(maxsize=None)(lambda k: shingles(bodies[k], width, word_hashes))
         links = []
         for k in range(len(group) - 1):
             rest = np.arange(k + 1, len(group))
@@ -229,16 +231,16 @@ def across_components(
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held, word_hashes = None, WordHashes()
         for batch in batches:
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
             keys = held[["bucket", "i", "j"]].to_numpy()
             ends = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
             for start, end in zip([0, *ends[:-1]], ends):
-                yield compare(held.iloc[start:end])
+                yield compare(held.iloc[start:end], word_hashes)
             held = held.iloc[ends[-1] if len(ends) else 0 :]
         if held is not None and len(held):
-            yield compare(held)
+            yield compare(held, word_hashes)
 
     key = ["bucket", "i", "j"]
     grouped = dealt.repartition(*key).sortWithinPartitions(*key)

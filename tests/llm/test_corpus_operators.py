@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import re
@@ -11,6 +12,7 @@ import sys
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -27,6 +29,7 @@ from skewlog.llm import (
     web_archive,
 )
 from skewlog.llm.jobs import read_rank_file
+from skewlog.llm.text_tasks import map_texts
 
 PROSE = " ".join(f"word{i * 7 % 101}x{i}" for i in range(60))
 TEXTS = {
@@ -448,3 +451,33 @@ def test_empty_tables(docs):
         licenses.scan_licenses(none), byte_bpe.encode_documents(none, read_rank_file()),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_caches_of_texts_end_with_their_task(spark):
+    docs = spark.createDataFrame([(i, f"made up words {i}") for i in range(40)], "doc_id long, text string").coalesce(1)
+
+    def start():
+        seen = []
+        return lambda text: (seen.append(text) or len(seen),)
+
+    counted = map_texts(docs, {"n": pa.int32()}, "n int", start)
+    # The same Python worker runs the task again.
+    for _ in range(2):
+        assert [r["n"] for r in counted.collect()] == [*range(1, 41)]
+
+
+def test_python_workers_keep_no_texts_after_their_tasks(spark):
+    texts = [(i, " ".join(f"made{i}up{k}" for k in range(3_000))) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+
+    def cached(batches):
+        """Pieces of text that dictionaries of this worker still hold."""
+        for _ in batches:
+            gc.collect()
+            held = (x for x in gc.get_objects() if isinstance(x, dict) and type(x).__module__.startswith("skewlog."))
+            yield pa.RecordBatch.from_pydict({"n": pa.array([sum(map(len, held))], pa.int64())})
+
+    byte_bpe.encode_documents(docs, read_rank_file()).write.format("noop").mode("overwrite").save()
+    near_duplicates.describe(docs, 5).write.format("noop").mode("overwrite").save()
+    workers = spark.range(64).repartition(16).mapInArrow(cached, "n long")
+    assert sum(r["n"] for r in workers.collect()) == 0
