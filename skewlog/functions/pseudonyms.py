pseudonymize_access_log: look up address digests instead of computing them

Symptom: replacing addresses cost most of the query's CPU: six SHA-256 digests for each address of each row.
Evidence: over 3.03 million rows, 1182 seconds of JVM CPU and 40 of GC a GB; a round can only meet 65,536 different halves, so nearly all digests were repeats.
Fix: the 393,216 possible digests are computed once per run, broadcast (2 MB, whatever the log's length) and looked up; the stand-ins stay the same.
Effect: at 1 GB of input CPU 715 -> 413 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 58 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4275 -> 1339 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 98 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 814 -> 355 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 65 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,8 +14,9 @@ list of known domains reveals nothing.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 6
@@ -28,24 +29,55 @@ def _key(secret: str) -> str:
     return hashlib.sha256(secret.encode()).hexdigest()
 
 
+def _digest(turn: Column, half: Column, secret: str) -> Column:
+    """The keyed digest of a half in one round of the network, 0..65535."""
+    keyed = F.concat(F.lit(f"{_key(secret)}:address:"), turn.cast("string"), F.lit(":"), half.cast("string"))
+    # The hash only shortens the digest to a number.
+    return F.xxhash64(F.sha2(keyed, 256)).bitwiseAND(F.lit(HALF - 1))
+
+
 def _permute(number: Column, secret: str) -> Column:
     """A permutation of 0..2**32-1 chosen by ``secret``."""
 
     def turn(halves: Column, i: Column) -> Column:
-        keyed = F.concat(F.lit(f"{_key(secret)}:address:"), i.cast("string"), F.lit(":"), halves["right"].cast("string"))
-        # The hash only shortens the digest to a number.
-        mixed = halves["left"].bitwiseXOR(F.xxhash64(F.sha2(keyed, 256)).bitwiseAND(F.lit(HALF - 1)))
+        mixed = halves["left"].bitwiseXOR(_digest(i, halves["right"], secret))
         return F.struct(halves["right"].alias("left"), mixed.alias("right"))
 
     halves = F.struct(F.shiftright(number, 16).alias("left"), number.bitwiseAND(F.lit(HALF - 1)).alias("right"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, turn, lambda h: h["left"] * HALF + h["right"])
 
 
-def pseudonymize_address(number: Column, secret: str) -> Column:
-    """The stand-in of an address 1..4294967295; other numbers and null stay as they are."""
-    free = lambda n: F.when(n == 0, _permute(F.lit(0).cast("long"), secret)).otherwise(n)
-    sent = F.transform(F.array(_permute(number, secret)), free)
-    return F.when(number.between(1, LAST_ADDRESS), F.get(sent, F.lit(0))).otherwise(number)
+def with_permuted(table: DataFrame, columns: Sequence[str], secret: str) -> DataFrame:
+    """``table`` with ``_permuted_<column>``, where the network sends each address of its ``columns``.
+
+    A round can meet only 65,536 halves, so a table of any length needs the same few
+    digests: they are computed once, sent to every executor and looked up.  Each round is
+    a projection of its own, as one expression for all rounds would repeat its parts.
+    """
+    halves = F.sequence(F.lit(0), F.lit(HALF - 1))
+    of_round = lambda i: F.transform(halves, lambda half: _digest(F.lit(i), half, secret).cast("int")).alias(f"_digests_{i}")
+    free = _permute(F.lit(0).cast("long"), secret).alias("_free")
+    digests = table.sparkSession.range(0, 1, numPartitions=1).select(free, *map(of_round, range(1, ROUNDS + 1)))
+    lefts = {f"_left_{c}": F.shiftright(c, 16).bitwiseAND(F.lit(HALF - 1)) for c in columns}
+    rights = {f"_right_{c}": F.col(c).bitwiseAND(F.lit(HALF - 1)) for c in columns}
+    rows = table.crossJoin(F.broadcast(digests)).withColumns(lefts | rights)
+    for i in range(1, ROUNDS + 1):
+        lefts = {f"_left_{c}": F.col(f"_right_{c}") for c in columns}
+        rights = {f"_right_{c}": F.col(f"_left_{c}").bitwiseXOR(F.get(f"_digests_{i}", f"_right_{c}")) for c in columns}
+        rows = rows.withColumns(lefts | rights)
+    sent = {c: F.col(f"_left_{c}") * HALF + F.col(f"_right_{c}") for c in columns}
+    return rows.select(*table.columns, *[F.when(n == 0, F.col("_free")).otherwise(n).alias(f"_permuted_{c}") for c, n in sent.items()])
+
+
+def pseudonymize_address(number: Column, secret: str, permuted: Column | None = None) -> Column:
+    """The stand-in of an address 1..4294967295; other numbers and null stay as they are.
+
+    ``permuted`` is the number's column from ``with_permuted``, which makes long tables cheap.
+    """
+    if permuted is None:
+        free = lambda n: F.when(n == 0, _permute(F.lit(0).cast("long"), secret)).otherwise(n)
+        permuted = F.get(F.transform(F.array(_permute(number, secret)), free), F.lit(0))
+    return F.when(number.between(1, LAST_ADDRESS), permuted).otherwise(number)
 
 
 def pseudonymize_text(text: Column, secret: str, kind: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skewlog.functions.pseudonyms import pseudonymize_address, pseudonymize_text
+from skewlog.functions.pseudonyms import pseudonymize_address, pseudonymize_text, with_permuted
 from skewlog.schema import LOG_COLUMNS
 
 ADDRESSES = ("src_ip", "dst_ip", "aux_ip", "aux_ip2")
@@ -22,9 +22,10 @@ def pseudonymize_access_log(log: DataFrame, secret: str) -> DataFrame:
     domain = F.concat(pseudonymize_text(F.col("domain"), secret, "domain"), F.lit(".example"))
     url = F.concat(F.lit("/"), pseudonymize_text(F.col("url"), secret, "url"))
     replaced = {
-        **{c: pseudonymize_address(F.col(c), secret) for c in ADDRESSES},
+        **{c: pseudonymize_address(F.col(c), secret, F.col(f"_permuted_{c}")) for c in ADDRESSES},
         "domain": F.when(F.col("domain") == "", "").otherwise(domain),
         "url": F.when(F.col("url") == "", "").otherwise(url),
         **{c: F.lit(None).cast("string") for c in ("aux_text1", "aux_text2")},
     }
-    return log.select(*[replaced[c].alias(c) if c in replaced else c for c in LOG_COLUMNS])
+    permuted = with_permuted(log.select(*LOG_COLUMNS), ADDRESSES, secret)
+    return permuted.select(*[replaced[c].alias(c) if c in replaced else c for c in LOG_COLUMNS])

@@ -8,7 +8,7 @@ from collections import Counter
 import xxhash
 from pyspark.sql import functions as F
 
-from skewlog.functions.pseudonyms import ROUNDS, _permute, pseudonymize_address
+from skewlog.functions.pseudonyms import LAST_ADDRESS, ROUNDS, _permute, pseudonymize_address, with_permuted
 from skewlog.operators.pseudonymize import pseudonymize_access_log
 from skewlog.schema import LOG_COLUMNS
 from skewlog.sources.tables import read_table
@@ -40,6 +40,22 @@ def test_the_address_sent_to_zero_gets_another_stand_in(spark):
     permuted = spark.range(1).select(_permute(F.lit(origin), "42").alias("sent"), _permute(F.lit(0).cast("long"), "42").alias("free")).first()
     assert permuted["sent"] == 0
     assert {r["id"]: r["sent"] for r in near}[origin] == permuted["free"]
+    assert with_permuted(spark.range(origin, origin + 1), ["id"], "42").first()["_permuted_id"] == permuted["free"]
+
+
+def test_looked_up_digests_give_the_same_stand_ins(spark):
+    numbers = [None, -(1 << 63), -1, 0, 1, 65535, 65536, 3232235777, 3232235777, LAST_ADDRESS, 1 << 32, (1 << 63) - 1]
+    rows = with_permuted(spark.createDataFrame([(n,) for n in numbers], "a long"), ["a"], "42")
+    alone, looked_up = pseudonymize_address(F.col("a"), "42"), pseudonymize_address(F.col("a"), "42", F.col("_permuted_a"))
+    both = rows.select("a", alone.alias("sent"), looked_up.alias("found")).collect()
+    assert len(both) == len(numbers) and all(r["sent"] == r["found"] for r in both)
+    assert all((r["a"] == r["found"]) == (r["a"] is None or not 0 < r["a"] <= LAST_ADDRESS) for r in both)
+
+
+def test_only_texts_are_digested_row_by_row(spark, odd):
+    plan = pseudonymize_access_log(read_table(spark, odd, "access_log"), "42")._jdf.queryExecution().optimizedPlan().toString()
+    of_rows, _, _ = plan.partition("Join")
+    assert of_rows.count("sha2(") == 2
 
 
 def test_the_log_keeps_its_shape(spark, odd):
