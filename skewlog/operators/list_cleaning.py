clean_access_log: clean rows on their way to the result, without a copy of the log

Symptom: the log was read three times to clean it, written as a copy, and the copy read three times to drop repeats.
Evidence: cleaning 3.03 million rows read 21.3 million rows, the reading of the result included, took 0.16 GB of disk and 977 CPU seconds a GB.
Fix: places are filled in by one broadcast join, and repeats are found from the log itself by a hash that needs no places or calendar text; domains that are clean already are no longer rewritten letter by letter.
Effect: at 1 GB of input CPU 980 -> 798 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.65 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 268 -> 269 MB; at 6 GB of input CPU 4054 -> 3254 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 29.23 -> 15.98 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 882 -> 779 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.61 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 268 -> 269 MB.

@@ -11,6 +11,9 @@ DOMAIN_LISTS = ("domain", "domain_h", "domain_l")
 # Each cold list, and the hot list whose values it may not hold.
 TIERS = {"domain_l": "domain_h", "url_l": "url_h"}
 
+# What cleaning a host name can change; broken UTF-8 reads as U+FFFD and is written so.
+TO_CLEAN = r"[\t\r\n A-Z\x{FFFD}]"
+
 
 def clean_text(line: Column) -> Column:
     """A line's text before the first tab, without line breaks and outer spaces."""
@@ -18,8 +21,12 @@ def clean_text(line: Column) -> Column:
 
 
 def clean_domain(line: Column) -> Column:
-    """``clean_text`` with the letters A-Z in lower case, as host names ignore case."""
-    return F.translate(clean_text(line), ascii_uppercase, ascii_lowercase)
+    """``clean_text`` with the letters A-Z in lower case, as host names ignore case.
+
+    Most names are clean already.  They need a search only, and no rewriting letter by letter.
+    """
+    changed = F.translate(clean_text(line), ascii_uppercase, ascii_lowercase)
+    return F.when(line.rlike(TO_CLEAN), changed).otherwise(line)
 
 
 def clean_value_lists(lines: DataFrame, tiers: dict[str, str] = TIERS) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,17 @@ def small_side(table: DataFrame, name: str, broadcast_rows: int = BROADCAST_ROWS
     return F.broadcast(kept) if kept.count() <= broadcast_rows else kept
 
 
-def count_copies(rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def count_copies(rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS, hashed_columns: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct row, nulls equal, with ``copies``.
 
     Hashes of all rows are counted first.  A row whose hash occurs once has no copy and
     stays where it is; only the others are grouped by all their columns, so equal hashes
     of different rows do no harm.  With too many repeated hashes all rows are grouped.
+    ``hashed_columns`` may leave out columns that hardly ever differ alone; these are then
+    not computed to find the copies.
     """
     columns = rows.columns
-    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    hashed = rows.withColumn("_hash", F.xxhash64(*(hashed_columns or columns)))
     repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
     repeated = materialize(repeated, "repeated_hashes")
     copies = F.count("*").alias("copies")
