audit_calendar_columns: count rows by hour before making calendar text

Symptom: day and hour text was made for every row, only to be compared with the stored values and dropped.
Evidence: over 3.03 million rows, 527 seconds of JVM CPU and 8 of GC a GB, nearly all in the stage that scans the log.
Fix: rows are first counted by stored day, stored hour and hour of their time; text is made once for each count. Zones with daylight saving time still make it for each row.
Effect: at 1 GB of input CPU 483 -> 99 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 40 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2647 -> 131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 62 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 469 -> 81 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 39 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,7 @@ is a whole number of hours, so per-row formatting is avoided.
 from __future__ import annotations
 
 from fractions import Fraction
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -284,12 +285,33 @@ def segment_share_by_config(log: DataFrame, breakpoints: list[int]) -> DataFrame
     return counts.select("config_id", "segment", "n", (F.col("n") / total).alias("share"))
 
 
+def slot_time(ts_ms: Column, width: int) -> Column:
+    """One time for all times of the same ``width`` milliseconds.
+
+    For negative times it is the last of them, as the first may lie below 64 bits.
+    """
+    after = ts_ms + 1
+    return F.when(ts_ms < 0, after - after % width - 1).otherwise(ts_ms - ts_ms % width)
+
+
 def audit_calendar_columns(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Rows whose stored day or hour disagrees with their time, grouped by both versions."""
+    """Rows whose stored day or hour disagrees with their time, grouped by both versions.
+
+    With a fixed offset, all times of an hour have the same day and hour.  Rows are then
+    counted by stored values and hour first, and calendar text is made once for each count.
+    """
+    rows = log.where(F.col("ts_ms").isNotNull())
+    offset = fixed_offset_ms(zone)
+    if offset is None:
+        counts = rows.select("day", "hour", "ts_ms", F.lit(1).cast("long").alias("n"))
+    else:
+        slot = slot_time(F.col("ts_ms"), gcd(offset, HOUR_MS)).alias("_slot")
+        # Text made from the slot itself would be compared row by row, as Spark filters on grouping keys before it counts.
+        counts = rows.groupBy("day", "hour", slot).agg(F.min("ts_ms").alias("ts_ms"), F.count(F.lit(1)).alias("n"))
     cal = calendar_columns("ts_ms", zone, 24)
-    rows = log.where(F.col("ts_ms").isNotNull()).select("day", "hour", cal["day"].alias("true_day"), cal["hour"].alias("true_hour"))
+    both = counts.select("day", "hour", cal["day"].alias("true_day"), cal["hour"].alias("true_hour"), "n")
     differs = ~F.col("day").eqNullSafe(F.col("true_day")) | ~F.col("hour").eqNullSafe(F.col("true_hour"))
-    return rows.where(differs).groupBy("day", "hour", "true_day", "true_hour").agg(F.count(F.lit(1)).alias("n"))
+    return both.where(differs).groupBy("day", "hour", "true_day", "true_hour").agg(F.sum("n").alias("n"))
 
 
 def dedup_access_log(log: DataFrame) -> DataFrame:

@@ -1,6 +1,11 @@
 """Profiles of logs with extreme times and columns without values."""
 
-from skewlog.operators.profile import count_by_hour, count_distinct_by_dimension
+from collections import Counter
+
+import pytest
+
+from skewlog.functions.calendar import calendar_columns
+from skewlog.operators.profile import audit_calendar_columns, count_by_hour, count_distinct_by_dimension
 
 
 def test_extreme_times_are_counted(spark):
@@ -14,3 +19,25 @@ def test_dimension_without_values_counts_zero(spark):
     log = spark.createDataFrame([(7, 1, 2, "a", None)], "config_id int, src_ip long, dst_ip long, domain string, url string")
     counts = {(r["config_id"], r["dimension"]): r["n_distinct"] for r in count_distinct_by_dimension(log).collect()}
     assert counts[7, "url"] == counts[None, "url"] == 0 and counts[7, "domain"] == 1
+
+
+@pytest.mark.parametrize("zone", ["+08:00", "UTC", "+05:45", "-03:30", "Asia/Shanghai"])
+def test_calendar_audit_agrees_with_the_text_of_each_row(spark, zone):
+    hour, year_0, year_1 = 3_600_000, -62_150_000_000_000, -62_118_464_000_000
+    times = [t + d for t in (0, hour, -hour, 1_772_462_314_568, year_0, year_1) for d in (-hour // 2, -900_001, -1, 0, 1, 900_000)]
+    if zone != "Asia/Shanghai":
+        times += [2**63 - 1, 2**63 - hour, -(2**63), -(2**63) + 1, -(2**63) + hour]
+    stored = [("1970-01-01", "08"), ("1970-01-01", None), (None, None), ("2026-03-02", "10")]
+    rows = [(t, *s) for t in [*times, 0, None] for s in stored] * 2
+    log = spark.createDataFrame(rows, "ts_ms long, day string, hour string")
+    text = calendar_columns("ts_ms", zone)
+    each = log.select("ts_ms", "day", "hour", text["day"].alias("true_day"), text["hour"].alias("true_hour")).collect()
+    expected = Counter(tuple(r)[1:] for r in each if r[0] is not None and tuple(r)[1:3] != tuple(r)[3:])
+    found = audit_calendar_columns(log, zone).collect()
+    assert len(found) == len(expected) and {tuple(r)[:4]: r["n"] for r in found} == expected
+
+
+def test_calendar_audit_makes_text_for_counts_only(spark):
+    log = spark.createDataFrame([(0, "1970-01-01", "08")], "ts_ms long, day string, hour string")
+    plan = audit_calendar_columns(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "date_format" in plan and "date_format" not in plan.rpartition("Aggregate")[2]
